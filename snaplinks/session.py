@@ -14,6 +14,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf) -
         SparkSession.builder.master(f"local[{cores}]")
         .appName("snaplinks")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -57,3 +58,19 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint root for one job's tables and stream state."""
     root = checkpoint_root(spark)
     return os.path.join(root, "snaplinks", *parts)
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    The input is persisted while the checkpoint is written, so it is computed once
+    (a plain eager checkpoint computes it twice), and unpersisted afterwards; the
+    result reads the checkpoint files, which survive the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
