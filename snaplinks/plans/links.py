@@ -92,21 +92,22 @@ def captured_facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return X.extract_facts(pages, T.tag_attributes(spark, root))
 
 
-def page_link_tables(spark: SparkSession, root: str, params: LinkParams = DEFAULT_LINK_PARAMS) -> dict[str, DataFrame]:
-    """The flagship job: captured pages to links, unmatched, ignored and error tables.
-
-    Pages are partitioned by snapshot once; extraction runs as one chain of windows
-    on that partitioning and is materialized once (checkpoint in the shared folder),
-    so the branches and side tables read it instead of re-parsing, and a lost
-    executor costs a re-read.  The classified facts are repartitioned by snapshot
-    once; both branches' windows use that partitioning.
+def link_tables_from_pages(
+    pages: DataFrame, attrs: DataFrame, rules: DataFrame, routes: DataFrame, params: LinkParams = DEFAULT_LINK_PARAMS
+) -> dict[str, DataFrame]:
+    """Links, unmatched, ignored, errors and facts of deduplicated pages.
+
+    ``pages`` must be partitioned by snapshot (see captured_pages).  Extraction runs as
+    one chain of windows on that partitioning and is materialized once (checkpoint in
+    the shared folder), so the branches and side tables read it instead of re-parsing,
+    and a lost executor costs a re-read.  The classified facts are repartitioned by
+    snapshot once; both branches' windows use that partitioning.
     """
-    attrs = T.tag_attributes(spark, root)
-    lf = materialize(X.leaf_facts(X.leaf_table(captured_pages(spark, root)), attrs))
+    lf = materialize(X.leaf_facts(X.leaf_table(pages), attrs))
     facts = X.facts_only(lf).repartition(*SNAP)
-    c = classify(facts, T.class_rules(spark, root))
+    c = classify(facts, rules)
     return {
-        "links": link_table(c, T.page_routes(spark, root), params),
+        "links": link_table(c, routes, params),
         "unmatched": S.unmatched_rows(c),
         "ignored": S.ignored_rows(c, params.ignore_word),
         "errors": X.errors_only(lf),
@@ -114,6 +115,14 @@ def page_link_tables(spark: SparkSession, root: str, params: LinkParams = DEFAUL
     }
 
 
+def page_link_tables(spark: SparkSession, root: str, params: LinkParams = DEFAULT_LINK_PARAMS) -> dict[str, DataFrame]:
+    """The flagship job over the stored captures: links and side tables."""
+    return link_tables_from_pages(
+        captured_pages(spark, root), T.tag_attributes(spark, root), T.class_rules(spark, root),
+        T.page_routes(spark, root), params,
+    )
+
+
 def page_links(spark: SparkSession, root: str) -> DataFrame:
     """Classified menu and section links of every captured page snapshot."""
     return page_link_tables(spark, root)["links"]
