@@ -44,3 +44,17 @@ def site_click_depth(spark: SparkSession, root: str) -> DataFrame:
     roots = nodes.where(route_expr(routes, F.col("url")) == "home_page")
     edges = G.link_edges(classified_facts(spark, root), nodes)
     return G.click_depth(edges, roots)
+
+
+def block_class_model(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed classes for unmatched blocks, learned from the named ones."""
+    from snaplinks.operators.blocks import block_class_model as _model
+
+    return _model(classified_facts(spark, root))
+
+
+def cluster_new_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Recurring unmatched blocks grouped so that one rule covers each group."""
+    from snaplinks.operators.blocks import cluster_new_blocks as _clusters
+
+    return _clusters(classified_facts(spark, root))

@@ -379,3 +379,15 @@ SQL_BY_JOB = {
     "site_daily_summary": SITE_DAILY_SUMMARY_SQL,
     "validate_attribute_config": VALIDATE_ATTRIBUTE_CONFIG_SQL,
 }
+
+STREAM_NEW_BLOCKS_SQL = """
+WITH r AS (
+  SELECT f.url, f.group_lv1, f.insert_time, f.written_at FROM page_facts f
+  LEFT JOIN (SELECT group_lv1, class_name FROM (
+      SELECT *, row_number() OVER (PARTITION BY group_lv1 ORDER BY rule_id DESC) AS rn FROM class_rules WHERE group_lv1 <> '')
+    WHERE rn = 1) e ON e.group_lv1 = f.group_lv1
+  WHERE f.value IS NOT NULL AND f.value <> '' AND NOT contains(f.value, 'javascript')
+    AND f.datatype IN ('href', 'innerHTML', 'text', 'alt')
+    AND NOT EXISTS (SELECT 1 FROM class_rules q WHERE q.group_lv1 = '' AND q.group_lv2 <> '' AND contains(f.xpath, q.group_lv2))
+    AND (e.class_name IS NULL OR e.class_name = ''))
+SELECT url, group_lv1, min(insert_time) AS first_seen, min(written_at) AS first_written FROM r GROUP BY url, group_lv1"""

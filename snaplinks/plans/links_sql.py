@@ -63,3 +63,17 @@ SQL_BY_JOB = {
     "dedupe_snapshots": DEDUPE_SNAPSHOTS_SQL,
     "markup_defects": MARKUP_DEFECTS_SQL,
 }
+
+STREAM_DEDUPE_SNAPSHOTS_SQL = """
+SELECT snap_id, url, site, insert_time, captured_at, arrived_at, http_status, html
+FROM (SELECT *, row_number() OVER (PARTITION BY snap_id ORDER BY arrived_at) AS rn FROM page_snapshots) WHERE rn = 1"""
+
+STREAM_MARKUP_ALERTS_SQL = "SELECT * FROM (" + MARKUP_DEFECTS_SQL + ") WHERE defective"
+
+STREAM_CAPTURE_COUNTS_SQL = """
+WITH c AS (SELECT DISTINCT snap_id, site, http_status, time_bucket(INTERVAL 1 HOUR, captured_at) AS window_start, arrived_at
+           FROM page_snapshots),
+k AS (SELECT * FROM c WHERE arrived_at <= window_start + INTERVAL 25 HOURS)
+SELECT site, window_start, CAST(count(DISTINCT snap_id) AS BIGINT) AS n_captures,
+       CAST(count(DISTINCT CASE WHEN http_status = 200 THEN snap_id END) AS BIGINT) AS n_ok
+FROM k GROUP BY site, window_start"""

@@ -87,3 +87,13 @@ def test_incremental_refresh_equals_flagship(spark, sf001):
     same(got, L.page_links(spark, sf001))
     again = S.incremental_refresh(spark, sf001)
     same(again, got)
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_snapshots", "stream_markup_alerts", "stream_capture_counts", "stream_new_blocks"])
+def test_stream_matches_sql(spark, sf001, name):
+    from snaplinks.plans import facts_sql, links_sql
+    from tests.compare import assert_same, duck
+
+    sql = getattr(links_sql, name.upper() + "_SQL", None) or getattr(facts_sql, name.upper() + "_SQL")
+    cols, rows = duck(sf001, sql)
+    assert_same(getattr(S, name)(spark, sf001), cols, rows, name)
