@@ -91,3 +91,31 @@ def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.coalesce("r.class_name", F.lit("")))
         .alias("class_name"),
     )
+
+
+def snapshot_facts(spark: SparkSession, root: str, insert_time: str) -> DataFrame:
+    """All stored facts of one snapshot hour; the filter is pushed into the scan."""
+    return page_facts(spark, root).where(F.col("insert_time") == F.lit(insert_time))
+
+
+def read_html_files(spark: SparkSession, pattern: str, captured_at: str | None = None) -> DataFrame:
+    """Page captures from HTML files, one document per file: (url, insert_time, html).
+
+    The file path stands for the page address; the snapshot key is the hour of
+    ``captured_at`` (an ISO time, UTC) or, by default, of the file's modification time.
+    """
+    from snaplinks.functions.urls import hour_key
+
+    df = spark.read.format("binaryFile").load(pattern)
+    ts = F.to_timestamp(F.lit(captured_at)) if captured_at else F.col("modificationTime")
+    return df.select(
+        F.col("path").alias("url"),
+        hour_key(ts).alias("insert_time"),
+        F.decode(F.col("content"), "UTF-8").alias("html"),
+    )
+
+
+def attribute_config(spark: SparkSession, mapping: dict[str, list[str]]) -> DataFrame:
+    """The per-tag attribute table from a mapping {tag: [attribute, ...]} in list order."""
+    rows = [(tag, i + 1, dt) for tag, dts in mapping.items() for i, dt in enumerate(dts)]
+    return spark.createDataFrame(rows, "tag STRING, attr_pos INT, datatype STRING")
