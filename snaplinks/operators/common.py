@@ -53,7 +53,3 @@ def snapshots_with_neighbours(keys: DataFrame) -> DataFrame:
         F.lead("insert_time").over(w).alias("next_insert_time"),
         F.row_number().over(w).alias("snap_no"),
     )
-
-
-def null_safe_ne(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)

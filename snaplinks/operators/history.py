@@ -127,15 +127,6 @@ def fact_value_history(current: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def lifetimes(df: DataFrame, key: list[str], item_col: str = "xpath") -> DataFrame:
-    """first_seen, last_seen and n_snapshots of each key over its insert_time values."""
-    return df.groupBy(*key).agg(
-        F.min("insert_time").alias("first_seen"),
-        F.max("insert_time").alias("last_seen"),
-        F.count_distinct("insert_time").cast("long").alias("n_snapshots"),
-    )
-
-
 def link_lifetimes(classified: DataFrame) -> DataFrame:
     """For every (url, href): first and last snapshot, snapshots and paths carrying it."""
     h = classified.where(F.col("datatype") == "href").select("url", F.col("value").alias("href"), "insert_time", "xpath")
