@@ -29,12 +29,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf) -
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state, from ``spark.checkpoint.dir``.
 
     The setting is read from the session.  Only a local session without the setting
-    gets a private folder; a cluster session without it is an error, because job
-    state must live on storage every executor can reach.
+    gets a private folder (one per application); a cluster session without it is an
+    error, because job state must live on storage every executor can reach.
     """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,12 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             d = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             d = None
-    d = d or sc.getCheckpointDir()
     if not d:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        d = tempfile.mkdtemp(prefix="snaplinks-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        d = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="snaplinks-ckpt-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d

@@ -19,7 +19,7 @@ from snaplinks.operators.classify import classify, exact_rules, fragment_rules
 from snaplinks.operators.common import bounded_rows, broadcast_if_small
 from snaplinks.operators.facts import merge_facts
 from snaplinks.operators.history import link_changes
-from snaplinks.operators.pages import defect_flags, dedupe_snapshots
+from snaplinks.operators.pages import defect_flags
 from snaplinks.sources.store import SnapshotStore, read_partitioned
 
 SNAP = ["url", "insert_time"]
@@ -125,18 +125,32 @@ class FactStore:
 
     Merging is idempotent and order-free (the latest write wins), so replaying a
     micro-batch after a failure appends rows the merge already collapses: the
-    current table never holds a key twice, and no file is ever rewritten.
+    current table never holds a key twice, and no file is ever rewritten.  A small
+    index of (url, insert_time) keys is appended alongside, so a job can find a
+    page's snapshots without scanning the facts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    @property
+    def _index_path(self) -> str:
+        return self.path.rstrip("/") + "_keys"
+
     def append(self, batch: DataFrame) -> None:
         batch.write.mode("append").partitionBy("insert_time").parquet(self.path)
+        batch.select(*SNAP).distinct().write.mode("append").parquet(self._index_path)
 
-    def raw(self) -> DataFrame:
+    def raw(self, hours: list[str] | None = None) -> DataFrame:
+        """Raw rows, optionally of some capture hours only (pruned to those partitions)."""
         cols = ("url", "insert_time", "xpath", "datatype", "group_lv1", "group_lv2", "sub_xpath", "value", "written_at")
-        return read_partitioned(self.spark, self.path).select(*cols)
+        r = read_partitioned(self.spark, self.path)
+        if hours is not None:
+            r = r.where(F.col("insert_time").isin(*hours))
+        return r.select(*cols)
+
+    def keys(self) -> DataFrame:
+        return self.spark.read.parquet(self._index_path).select(*SNAP).distinct()
 
     def current(self) -> DataFrame:
         return merge_facts(self.raw())
@@ -174,12 +188,11 @@ def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, ch
     from snaplinks.operators.common import snapshots_with_neighbours
 
     def handle(b: DataFrame, batch_id: int) -> None:
-        spark = b.sparkSession
+        b = b.persist()
         facts.append(b)
         touched = b.select(*SNAP).distinct()
-        urls = touched.select("url").distinct()
-        keys = facts.raw().select(*SNAP).join(urls, "url", "left_semi").distinct()
-        nb = snapshots_with_neighbours(keys)
+        keys = facts.keys().join(touched.select("url").distinct(), "url", "left_semi")
+        nb = snapshots_with_neighbours(keys).persist()
         later = nb.join(touched, SNAP, "left_semi").where(F.col("next_insert_time").isNotNull()).select(
             "url", F.col("next_insert_time").alias("insert_time")
         )
@@ -187,11 +200,15 @@ def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, ch
         prev = nb.join(affected, SNAP, "left_semi").where(F.col("prev_insert_time").isNotNull()).select(
             "url", F.col("prev_insert_time").alias("insert_time")
         )
-        needed = affected.unionByName(prev).distinct()
-        raw = facts.raw().join(needed, SNAP, "left_semi")
+        needed = affected.unionByName(prev).distinct().persist()
+        # The capture hours involved: at most two per touched snapshot.
+        hours = [r["insert_time"] for r in needed.select("insert_time").distinct().collect()]
+        raw = facts.raw(hours).join(needed, SNAP, "left_semi")
         c = classify(merge_facts(raw), rules)
         hrefs = c.where(F.col("datatype") == "href").select(*SNAP, F.col("value").alias("href"))
         out = link_changes(hrefs, keys).join(affected, SNAP, "left_semi")
         changes.load({"changes": out}, affected, load_id=f"{batch_id:012d}")
+        for d in (needed, nb, b):
+            d.unpersist()
 
     run_batches(stream, handle, checkpoint)
