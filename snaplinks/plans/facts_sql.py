@@ -391,3 +391,28 @@ WITH r AS (
     AND NOT EXISTS (SELECT 1 FROM class_rules q WHERE q.group_lv1 = '' AND q.group_lv2 <> '' AND contains(f.xpath, q.group_lv2))
     AND (e.class_name IS NULL OR e.class_name = ''))
 SELECT url, group_lv1, min(insert_time) AS first_seen, min(written_at) AS first_written FROM r GROUP BY url, group_lv1"""
+
+SHIFTED_BLOCK_RULES_SQL = "WITH " + CLASSIFIED_CTE + "," + PREV_CTE + """,
+m AS (SELECT * FROM classified WHERE branch = 'main'),
+blocks AS (SELECT url, insert_time, group_lv1, any_value(class_name) AS class_name FROM m GROUP BY ALL),
+links AS (SELECT DISTINCT url, insert_time, group_lv1, value AS href FROM m WHERE datatype = 'href'),
+sizes AS (SELECT url, insert_time, group_lv1, count(*) AS n FROM links GROUP BY ALL),
+b AS (SELECT * FROM blocks WHERE class_name IS NULL OR class_name = ''),
+a AS (SELECT p.url, p.insert_time AS later, k.group_lv1 AS old_group_lv1, k.class_name, k.insert_time AS old_time
+      FROM prev p JOIN blocks k ON k.url = p.url AND k.insert_time = p.prev_insert_time
+      WHERE k.class_name IS NOT NULL AND k.class_name <> '' AND k.class_name <> 'Ignore'
+        AND NOT EXISTS (SELECT 1 FROM blocks x WHERE x.url = p.url AND x.insert_time = p.insert_time AND x.group_lv1 = k.group_lv1)),
+pairs AS (
+  SELECT b.url, b.insert_time, b.group_lv1, a.old_group_lv1, a.class_name,
+    (SELECT count(*) FROM links lb JOIN links la ON la.href = lb.href
+      WHERE lb.url = b.url AND lb.insert_time = b.insert_time AND lb.group_lv1 = b.group_lv1
+        AND la.url = a.url AND la.insert_time = a.old_time AND la.group_lv1 = a.old_group_lv1) AS inter,
+    coalesce((SELECT n FROM sizes s WHERE s.url = b.url AND s.insert_time = b.insert_time AND s.group_lv1 = b.group_lv1), 0) AS nb,
+    coalesce((SELECT n FROM sizes s WHERE s.url = a.url AND s.insert_time = a.old_time AND s.group_lv1 = a.old_group_lv1), 0) AS na
+  FROM b JOIN a ON a.url = b.url AND a.later = b.insert_time),
+scored AS (SELECT *, CASE WHEN na + nb - inter = 0 THEN 0.0 ELSE CAST(inter AS DOUBLE) / (na + nb - inter) END AS score FROM pairs),
+best AS (SELECT *, row_number() OVER (PARTITION BY url, insert_time, group_lv1 ORDER BY score DESC, old_group_lv1) AS rn
+         FROM scored WHERE score >= 0.5)
+SELECT url, insert_time, group_lv1, old_group_lv1, class_name, score FROM best WHERE rn = 1"""
+
+SQL_BY_JOB["shifted_block_rules"] = SHIFTED_BLOCK_RULES_SQL

@@ -48,3 +48,35 @@ def test_review_sample_is_reproducible_and_covers_hosts(spark, sf001):
     counts = {(r.url, r.insert_time): r.n for r in T.page_facts(spark, sf001).groupBy("url", "insert_time").agg(F.count("*").alias("n")).collect()}
     for r in ra:
         assert counts[(r[0], r[1])] == r[3]
+
+
+def test_near_duplicates_found_exactly(spark, sf001):
+    # Invented snapshots: copies of one stored snapshot with a growing number of
+    # values changed, so their similarities spread around the threshold.
+    from snaplinks.operators.facts import merge_facts
+    from snaplinks.operators.sketches import near_duplicate_snapshots
+    from snaplinks.sources import tables as T
+
+    cur = merge_facts(T.page_facts(spark, sf001))
+    url, t0 = cur.groupBy("url", "insert_time").count().orderBy(F.desc("count")).first()[:2]
+    base = cur.where((F.col("url") == url) & (F.col("insert_time") == t0)).orderBy("xpath", "datatype").collect()
+    rows = []
+    for k in range(8):
+        for i, r in enumerate(base):
+            v = r.value if i % 8 >= k else f"changed-{k}-{i}"
+            rows.append((url, f"2099010{k}0000", r.xpath, r.datatype, v))
+    df = spark.createDataFrame(rows, "url string, insert_time string, xpath string, datatype string, value string")
+    got = {(r.insert_time_a, r.insert_time_b): r.similarity for r in near_duplicate_snapshots(df, 0.5).collect()}
+    sets = {}
+    for u, t, x, d, v in rows:
+        sets.setdefault(t, set()).add((x, d, v))
+    want = {}
+    ts = sorted(sets)
+    for i, a in enumerate(ts):
+        for b in ts[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if j >= 0.5:
+                want[(a, b)] = j
+    assert got.keys() == want.keys()
+    for k, j in want.items():
+        assert abs(got[k] - j) < 1e-9

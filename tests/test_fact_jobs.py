@@ -14,3 +14,13 @@ def test_job_matches_sql(spark, request, scale, name):
     df = getattr(jobs, name)(spark, root)
     cols, rows = duck(root, SQL_BY_JOB[name])
     assert_same(df, cols, rows, f"{name}@{scale}")
+
+
+@pytest.mark.parametrize("name", ["late_facts", "shifted_block_rules", "fact_value_history", "link_changes"])
+def test_job_matches_sql_at_larger_scale(spark, name):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = getattr(jobs, name)(spark, root)
+    cols, rows = duck(root, SQL_BY_JOB[name])
+    assert_same(df, cols, rows, f"{name}@sf0.1")
