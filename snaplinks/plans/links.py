@@ -1,8 +1,8 @@
 """Link jobs: menu and section link tables from stored facts or from captured pages.
 
-The fact-store jobs repartition raw facts by snapshot once; the merge, the
-classification (broadcast and inlined rules) and every window of the branches then
-run on that partitioning, so a link job shuffles its facts exactly once.
+The fact-store jobs merge raw facts by key (with map-side combining) and partition
+the merged facts by snapshot once; the classification (broadcast and inlined rules)
+and every window of the branches then run on that partitioning.
 """
 
 from __future__ import annotations
@@ -27,13 +27,25 @@ SNAP = ["url", "insert_time"]
 LINK_COLUMNS = ("url", "insert_time", "page_type", "branch", "pivot_class", "group_lv2", "key_gp2", "href", "text")
 
 
-def stored_classified(spark: SparkSession, root: str, snapshots: DataFrame | None = None) -> DataFrame:
-    """Classified current facts, partitioned by snapshot, optionally for chosen snapshots only."""
+def stored_classified(
+    spark: SparkSession, root: str, snapshots: DataFrame | None = None, hours: tuple[str, str] | None = None
+) -> DataFrame:
+    """Classified current facts, partitioned by snapshot.
+
+    ``hours`` (first, last) keeps capture hours in that closed range; the filter is
+    pushed into the scan, so a fact table partitioned by insert_time is pruned.
+    ``snapshots`` keeps only the listed (url, insert_time).
+    """
     raw = T.page_facts(spark, root)
+    if hours is not None:
+        raw = raw.where((F.col("insert_time") >= F.lit(hours[0])) & (F.col("insert_time") <= F.lit(hours[1])))
     if snapshots is not None:
         raw = raw.join(snapshots.select(*SNAP).distinct(), SNAP, "left_semi")
-    raw = raw.repartition(*SNAP)
-    return classify(merge_facts(raw), T.class_rules(spark, root))
+    # Merge first: repeated writes of a fact collapse on the map side, so even a
+    # fact written a million times never lands whole in one task; the merged facts
+    # (a few thousand per snapshot) are then partitioned by snapshot once.
+    current = merge_facts(raw).repartition(*SNAP)
+    return classify(current, T.class_rules(spark, root))
 
 
 def link_table(classified: DataFrame, routes: DataFrame, params: LinkParams = DEFAULT_LINK_PARAMS) -> DataFrame:
@@ -62,7 +74,7 @@ def menu_label_history(spark: SparkSession, root: str) -> DataFrame:
 def links_as_of(spark: SparkSession, root: str, as_of: str = "202604010000") -> DataFrame:
     """Menu links of each page's latest snapshot at or before ``as_of``."""
     keys = H.links_as_of_keys(T.page_facts(spark, root).select(*SNAP), as_of)
-    return _menu_links(stored_classified(spark, root, keys))
+    return _menu_links(stored_classified(spark, root, keys, hours=("", as_of)))
 
 
 def latest_snapshot_links(spark: SparkSession, root: str) -> DataFrame:

@@ -46,8 +46,10 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
     return load_page_links(spark, root).counts()
 
 
-def _stored_outputs(spark: SparkSession, root: str, snapshots: DataFrame | None = None) -> dict[str, DataFrame]:
-    c = L.stored_classified(spark, root, snapshots)
+def _stored_outputs(
+    spark: SparkSession, root: str, snapshots: DataFrame | None = None, hours: tuple[str, str] | None = None
+) -> dict[str, DataFrame]:
+    c = L.stored_classified(spark, root, snapshots, hours)
     from snaplinks.operators import sections as S
 
     return {
@@ -88,10 +90,11 @@ def backfill_links(spark: SparkSession, root: str, slice_hours: int = 720) -> Da
     keys = T.page_facts(spark, root).select(*SNAP).distinct()
     hour = F.unix_seconds(F.to_timestamp(F.concat("insert_time", F.lit("+0000")), "yyyyMMddHHmmZ")) / 3600
     keyed = keys.withColumn("slice", F.floor(hour / slice_hours).cast("long"))
-    slices = [r["slice"] for r in keyed.select("slice").distinct().orderBy("slice").collect()]
-    for s in slices:
-        part = keyed.where(F.col("slice") == s).select(*SNAP)
-        store.load_once(_stored_outputs(spark, root, part), part, guard_target="links")
+    bounds = keyed.groupBy("slice").agg(F.min("insert_time").alias("lo"), F.max("insert_time").alias("hi"))
+    for b in bounds.orderBy("slice").collect():
+        part = keyed.where(F.col("slice") == b["slice"]).select(*SNAP)
+        outputs = _stored_outputs(spark, root, hours=(b["lo"], b["hi"]))
+        store.load_once(outputs, part, guard_target="links")
     return store.current("links").select(*L.LINK_COLUMNS)
 
 

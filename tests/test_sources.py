@@ -44,3 +44,12 @@ def test_fact_writer_round_trip(spark, sf001):
     write_facts(raw, out)
     back = merge_facts(read_partitioned(spark, out).select(*raw.columns))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, merge_facts(raw).collect()))
+
+
+def test_command_line_lists_the_jobs():
+    from snaplinks.__main__ import jobs
+
+    names = jobs()
+    for n in ("page_links", "menu_links", "merge_late_facts", "link_changes", "stream_fact_ingest", "backfill_links"):
+        assert n in names
+    assert "captured_facts" not in names
