@@ -55,10 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+# Version of the on-disk layout of stores and stream state; a new layout gets new
+# folders instead of resuming from state it cannot read.
+STATE_LAYOUT = "v1"
+
+
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint root for one job's tables and stream state."""
     root = checkpoint_root(spark)
-    return os.path.join(root, "snaplinks", *parts)
+    return os.path.join(root, "snaplinks", STATE_LAYOUT, *parts)
 
 
 def materialize(df):
