@@ -125,29 +125,51 @@ class FactStore:
 
     Merging is idempotent and order-free (the latest write wins), so replaying a
     micro-batch after a failure appends rows the merge already collapses: the
-    current table never holds a key twice, and no file is ever rewritten.  A small
-    index of (url, insert_time) keys is appended alongside, so a job can find a
-    page's snapshots without scanning the facts.
+    current table never holds a key twice, and no file is ever rewritten.  Rows carry
+    their micro-batch id; a small index of (url, insert_time) keys is appended
+    alongside, so a job can find a page's snapshots without scanning the facts.
+
+    ``compact`` writes the merged rows of all batches so far as a new base and
+    records the last batch id it covers; readers read the newest base plus the rows
+    of later batches (a filter on batch_id, pushed into the scan), so reads stop
+    growing with the number of batches.  Nothing is deleted.
     """
 
+    COLUMNS = ("url", "insert_time", "xpath", "datatype", "group_lv1", "group_lv2", "sub_xpath", "value", "written_at")
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+        self.spark, self.path = spark, path.rstrip("/")
 
     @property
     def _index_path(self) -> str:
-        return self.path.rstrip("/") + "_keys"
+        return self.path + "_keys"
+
+    @property
+    def _bases_path(self) -> str:
+        return self.path + "_bases"
 
-    def append(self, batch: DataFrame) -> None:
-        batch.write.mode("append").partitionBy("insert_time").parquet(self.path)
+    def append(self, batch: DataFrame, batch_id: int = 0) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("insert_time").parquet(self.path)
         batch.select(*SNAP).distinct().write.mode("append").parquet(self._index_path)
 
+    def _latest_base(self):
+        from snaplinks.sources.store import _exists
+
+        if not _exists(self.spark, self._bases_path + "/done"):
+            return None
+        return self.spark.read.parquet(self._bases_path + "/done").orderBy(F.col("upto").desc()).first()
+
     def raw(self, hours: list[str] | None = None) -> DataFrame:
-        """Raw rows, optionally of some capture hours only (pruned to those partitions)."""
-        cols = ("url", "insert_time", "xpath", "datatype", "group_lv1", "group_lv2", "sub_xpath", "value", "written_at")
+        """Rows to merge: the newest base plus later batches, optionally of some
+        capture hours only (pruned to those partitions)."""
         r = read_partitioned(self.spark, self.path)
+        latest = self._latest_base()
+        if latest is not None:
+            r = r.where(F.col("batch_id") > F.lit(latest["upto"])).select(*self.COLUMNS)
+            r = r.unionByName(read_partitioned(self.spark, latest["path"]).select(*self.COLUMNS))
         if hours is not None:
             r = r.where(F.col("insert_time").isin(*hours))
-        return r.select(*cols)
+        return r.select(*self.COLUMNS)
 
     def keys(self) -> DataFrame:
         return self.spark.read.parquet(self._index_path).select(*SNAP).distinct()
@@ -155,10 +177,29 @@ class FactStore:
     def current(self) -> DataFrame:
         return merge_facts(self.raw())
 
+    def compact(self) -> str:
+        """Write the merged rows of every batch so far as a new base; returns its path."""
+        import uuid
+        from datetime import datetime, timezone
+
+        upto = read_partitioned(self.spark, self.path).agg(F.max("batch_id")).first()[0]
+        latest = self._latest_base()
+        r = read_partitioned(self.spark, self.path).where(F.col("batch_id") <= F.lit(upto))
+        if latest is not None:
+            r = r.where(F.col("batch_id") > F.lit(latest["upto"])).select(*self.COLUMNS)
+            r = r.unionByName(read_partitioned(self.spark, latest["path"]).select(*self.COLUMNS))
+        base_path = f"{self._bases_path}/base-{uuid.uuid4().hex[:12]}"
+        merge_facts(r.select(*self.COLUMNS)).write.partitionBy("insert_time").parquet(base_path)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        self.spark.createDataFrame([(int(upto), base_path, now)], "upto BIGINT, path STRING, made_at TIMESTAMP").write.mode(
+            "append"
+        ).parquet(self._bases_path + "/done")
+        return base_path
+
 
 def ingest_facts(stream: DataFrame, store: FactStore, checkpoint: str) -> None:
     """Append every micro-batch of raw facts to the store."""
-    run_batches(stream, lambda b, _i: store.append(b), checkpoint)
+    run_batches(stream, lambda b, i: store.append(b, i), checkpoint)
 
 
 def new_block_alerts(stream: DataFrame, rules: DataFrame, sink: str, checkpoint: str) -> None:
@@ -189,7 +230,7 @@ def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, ch
 
     def handle(b: DataFrame, batch_id: int) -> None:
         b = b.persist()
-        facts.append(b)
+        facts.append(b, batch_id)
         touched = b.select(*SNAP).distinct()
         keys = facts.keys().join(touched.select("url").distinct(), "url", "left_semi")
         nb = snapshots_with_neighbours(keys).persist()

@@ -97,3 +97,20 @@ def test_stream_matches_sql(spark, sf001, name):
     sql = getattr(links_sql, name.upper() + "_SQL", None) or getattr(facts_sql, name.upper() + "_SQL")
     cols, rows = duck(sf001, sql)
     assert_same(getattr(S, name)(spark, sf001), cols, rows, name)
+
+
+def test_fact_store_compaction_keeps_the_current_table(spark, sf001):
+    facts = T.page_facts(spark, sf001)
+    land = landing_split(spark, facts, "written_at", 4)
+    store = ST.FactStore(spark, tempfile.mkdtemp() + "/facts")
+    files = files_of(land)
+    for i, f in enumerate(files[:2]):
+        store.append(spark.read.parquet(f), i)
+    store.compact()
+    for i, f in enumerate(files[2:], start=2):
+        store.append(spark.read.parquet(f), i)
+    # A replayed batch changes nothing.
+    store.append(spark.read.parquet(files[3]), 3)
+    same(store.current(), merge_facts(facts))
+    store.compact()
+    same(store.current(), merge_facts(facts))
