@@ -197,9 +197,16 @@ class FactStore:
         return base_path
 
 
-def ingest_facts(stream: DataFrame, store: FactStore, checkpoint: str) -> None:
-    """Append every micro-batch of raw facts to the store."""
-    run_batches(stream, lambda b, i: store.append(b, i), checkpoint)
+def ingest_facts(stream: DataFrame, store: FactStore, checkpoint: str, compact_every: int = 50) -> None:
+    """Append every micro-batch of raw facts to the store, compacting it every
+    ``compact_every`` batches so that reads cover a base and a few recent batches."""
+
+    def handle(b: DataFrame, batch_id: int) -> None:
+        store.append(b, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
+
+    run_batches(stream, handle, checkpoint)
 
 
 def new_block_alerts(stream: DataFrame, rules: DataFrame, sink: str, checkpoint: str) -> None:

@@ -63,7 +63,7 @@ def test_fact_ingest_and_new_blocks_any_batch_split(spark, sf001):
     land = landing_split(spark, facts, "written_at", 5)
     stream = spark.readStream.schema(facts.schema).option("maxFilesPerTrigger", 1).parquet(land + "/*")
     store = ST.FactStore(spark, tempfile.mkdtemp() + "/facts")
-    ST.ingest_facts(stream, store, tempfile.mkdtemp())
+    ST.ingest_facts(stream, store, tempfile.mkdtemp(), compact_every=2)
     same(store.current(), merge_facts(facts))
 
 
