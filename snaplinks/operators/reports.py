@@ -1,4 +1,4 @@
-"""Section-branch reports over classified facts: logs, headings, coverage, images."""
+"""Reports over classified facts: section logs, headings, rule coverage, images, hover candidates."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from snaplinks.functions import paths as P
 from snaplinks.operators import facts as FO
 from snaplinks.operators import history as H
 from snaplinks.operators import links as L
-from snaplinks.operators import sections as S
+from snaplinks.operators import reports as S
 from snaplinks.operators import snapshots as SN
 from snaplinks.operators.checks import validate_attribute_config as _validate_attrs
 from snaplinks.operators.checks import validate_rules as _validate_rules

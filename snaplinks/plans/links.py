@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snaplinks.config import DEFAULT_LINK_PARAMS, LinkParams
 from snaplinks.operators import extract as X
 from snaplinks.operators import history as H
-from snaplinks.operators import sections as S
+from snaplinks.operators import reports as S
 from snaplinks.operators.classify import classify
 from snaplinks.operators.facts import merge_facts
 from snaplinks.operators.menu import menu_links as _menu_links

@@ -50,7 +50,7 @@ def _stored_outputs(
     spark: SparkSession, root: str, snapshots: DataFrame | None = None, hours: tuple[str, str] | None = None
 ) -> dict[str, DataFrame]:
     c = L.stored_classified(spark, root, snapshots, hours)
-    from snaplinks.operators import sections as S
+    from snaplinks.operators import reports as S
 
     return {
         "links": L.link_table(c, T.page_routes(spark, root)),

@@ -36,7 +36,7 @@ def test_pages_are_independent(spark, sf001):
 def test_main_rows_split_into_logs_and_kept(spark, sf001):
     c = classified_facts(spark, sf001)
     main = c.where((F.col("branch") == "main") & F.col("datatype").isin(*MAIN_DATATYPES)).count()
-    from snaplinks.operators.sections import ignored_rows, unmatched_rows
+    from snaplinks.operators.reports import ignored_rows, unmatched_rows
 
     assert main == unmatched_rows(c).count() + ignored_rows(c).count() + kept_main_rows(c).count()
 
