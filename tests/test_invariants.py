@@ -53,3 +53,15 @@ def test_flagship_plan_has_no_cartesian_or_python(spark, sf001):
         # Every window of the branches is partitioned by the snapshot.
         for spec in plan.split("windowspecdefinition(")[1:]:
             assert spec.startswith("url#"), spec[:80]
+
+
+def test_extract_store_link_equals_flagship(spark, sf001):
+    import os
+    import tempfile
+
+    tmp = tempfile.mkdtemp(prefix="facts-root-")
+    L.extract_facts(spark, sf001).write.parquet(os.path.join(tmp, "page_facts.parquet"))
+    for name in ("class_rules", "tag_attributes", "page_routes"):
+        T.read_table(spark, sf001, name).write.parquet(os.path.join(tmp, f"{name}.parquet"))
+    via_store = sorted(rows_of(L.stored_links(spark, tmp)))
+    assert via_store == sorted(rows_of(L.page_links(spark, sf001)))
