@@ -53,3 +53,13 @@ def test_command_line_lists_the_jobs():
     for n in ("page_links", "menu_links", "merge_late_facts", "link_changes", "stream_fact_ingest", "backfill_links"):
         assert n in names
     assert "captured_facts" not in names
+
+
+def test_views_answer_sql(spark, sf001):
+    from snaplinks.plans import links as L
+    from snaplinks.plans.views import register_views
+
+    names = register_views(spark, sf001, {"menu_links": L.menu_links})
+    assert "page_facts" in names and "menu_links" in names
+    n = spark.sql("SELECT count(*) AS n FROM menu_links WHERE pivot_class = '全站分類'").first().n
+    assert n == L.menu_links(spark, sf001).count()
