@@ -76,3 +76,43 @@ def test_rule_and_attribute_checks(spark):
         "duplicate_datatype", "duplicate_position", "position_gap", "unknown_datatype", "bad_tag",
     }
     assert_same(a, *duck(root, VALIDATE_ATTRIBUTE_CONFIG_SQL), "attributes")
+
+
+def test_link_and_timing_reports_on_edge_rows(spark):
+    from snaplinks.plans.facts_sql import SQL_BY_JOB
+
+    # Invented facts of one page at three hours, with awkward links and write times.
+    u = "https://www.shop.example/"
+    hrefs = [
+        "https://WWW.Shop.example/a?utm=1&utm=2&&=x&ref#frag",
+        "https://cdn.other.example:8080/x#y?z",
+        "javascript:void(0)",
+        "/relative?x=1",
+        "https://www.shop.example/web/sys_cat/X?loc=1",
+        "https://event.shop.example/crosscat/show/A1",
+    ]
+    facts = []
+    times = {"202601010000": datetime(2026, 1, 1, 2, 0, 0), "202601020000": datetime(2026, 1, 2, 2, 0, 0, 1),
+             "202601020500": datetime(2026, 1, 2, 5, 30)}
+    for k, (t, w) in enumerate(times.items()):
+        for i, h in enumerate(hrefs[k:]):
+            x = f"div/ul/li[{i + 2}]/a"
+            facts.append((u, t, x, "href", "div", f"div/ul/li[{i + 2}]", "/a", h, w))
+            facts.append((u, t, x, "text", "div", f"div/ul/li[{i + 2}]", "/a", f"t{i}", w))
+    rules = [(1, "div", "", "box")]
+    routes = [(1, "home_page", "^https://www\\.[a-z]+\\.example/?$", None),
+              (2, "cross_act", "^https://event\\.[a-z]+\\.example/crosscat/", "t1"),
+              (3, "classify", "^https://www\\.[a-z]+\\.example/web/", "t2")]
+    snaps = [(1, u, "www.shop.example", "202601010000", w, w, 200, "<html></html>")]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": (rules, "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+        "page_routes": (routes, "route_id int, page_type string, pattern string, table_name string"),
+        "page_snapshots": (snaps, "snap_id bigint, url string, site string, insert_time string, captured_at timestamp, arrived_at timestamp, http_status int, html string"),
+    })
+    for name in ("outbound_hosts", "link_query_params", "link_targets_by_type", "capture_gaps", "late_facts",
+                 "crawl_frontier", "link_changes", "fact_changes", "link_lifetimes"):
+        df = getattr(jobs, name)(spark, root)
+        cols, rows = duck(root, SQL_BY_JOB[name])
+        assert_same(df, cols, rows, name)
+        assert df.count() > 0, name
