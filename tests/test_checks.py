@@ -116,3 +116,41 @@ def test_link_and_timing_reports_on_edge_rows(spark):
         cols, rows = duck(root, SQL_BY_JOB[name])
         assert_same(df, cols, rows, name)
         assert df.count() > 0, name
+
+
+def test_menu_links_on_edge_rows(spark):
+    from snaplinks.plans import links as L
+    from snaplinks.plans.links_sql import MENU_LINKS_SQL
+
+    # Invented menus: two classes share the label "A"; a third has no caption at its
+    # shallowest depth; item paths need numeric order; one item has only text.
+    u, t, w = "https://www.shop.example/", "202601010000", datetime(2026, 1, 1, 0, 5)
+    rows = [
+        ("nav/ul/li/a", "innerHTML", "A"), ("nav/ul/li/a", "href", "https://www.shop.example/a"),
+        ("nav/ul/li/a", "text", "A"), ("nav/ul/li/span", "text", "A"),
+        ("nav/ul/li/ul/li[10]/a", "innerHTML", "Ten"), ("nav/ul/li/ul/li[10]/a", "href", "https://www.shop.example/10"),
+        ("nav/ul/li/ul/li[2]/a", "innerHTML", "Two"), ("nav/ul/li/ul/li[2]/a", "href", "https://www.shop.example/2"),
+        ("nav/ul/li/ul/li[3]/a", "text", "Three only"),
+        ("nav/ul/li[2]/a", "innerHTML", "A"), ("nav/ul/li[2]/a", "href", "https://www.shop.example/a2"),
+        ("nav/ul/li[3]/span", "text", "No caption"), ("nav/ul/li[3]/ul/li/a", "innerHTML", "Deep"),
+        ("nav/ul/li[3]/ul/li/a", "href", "https://www.shop.example/deep"),
+    ]
+    facts = [(u, t, x, d, "nav", "", "", v, w) for x, d, v in rows]
+    rules = [(1, "", "nav/ul/li/", "m1"), (2, "", "nav/ul/li[2]/", "m2"), (3, "", "nav/ul/li[3]/", "m3")]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": (rules, "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+    })
+    got = L.menu_links(spark, root)
+    assert_same(got, *duck(root, MENU_LINKS_SQL), "menu_links")
+    items = sorted((r.group_lv2, r.key_gp2, r.href, r.text) for r in got.collect())
+    # Natural path order across both "A" menus: li/a, li/ul/li[2], li/ul/li[3] (text
+    # only, so both cells empty), li/ul/li[10], then the second menu's li[2]/a; the
+    # span repeating "A" is dropped and the menu without caption is left out.
+    assert items == [
+        ("A", 1, "https://www.shop.example/a||", "A||"),
+        ("A", 2, "https://www.shop.example/2||", "Two||"),
+        ("A", 3, "", ""),
+        ("A", 4, "https://www.shop.example/10||", "Ten||"),
+        ("A", 5, "https://www.shop.example/a2||", "A||"),
+    ]
