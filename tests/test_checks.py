@@ -154,3 +154,26 @@ def test_menu_links_on_edge_rows(spark):
         ("A", 4, "https://www.shop.example/10||", "Ten||"),
         ("A", 5, "https://www.shop.example/a2||", "A||"),
     ]
+
+
+def test_value_history_on_edge_rows(spark):
+    from snaplinks.plans.facts_sql import FACT_VALUE_HISTORY_SQL
+
+    # Invented history of one path: a value, a gap, the same value again, a null,
+    # then a change that lasts to the url's last snapshot.
+    u, x = "https://www.shop.example/", "div/p"
+    w = datetime(2026, 1, 1)
+    seq = [("202601010000", "a"), ("202601010100", "a"), ("202601010300", "a"), ("202601010400", None),
+           ("202601010500", None), ("202601010600", "b")]
+    facts = [(u, t, x, "text", "div", "", "p", v, w) for t, v in seq]
+    facts.append((u, "202601010200", "div/h3", "text", "div", "", "h3", "gap", w))
+    root = write_root(spark, {"page_facts": (facts, FACT_SCHEMA)})
+    got = jobs.fact_value_history(spark, root)
+    assert_same(got, *duck(root, FACT_VALUE_HISTORY_SQL), "fact_value_history")
+    runs = sorted((r.valid_from, r.valid_to, r.value) for r in got.where("xpath = 'div/p'").collect())
+    assert runs == [
+        ("202601010000", "202601010200", "a"),
+        ("202601010300", "202601010400", "a"),
+        ("202601010400", "202601010600", None),
+        ("202601010600", None, "b"),
+    ]
