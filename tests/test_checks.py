@@ -177,3 +177,33 @@ def test_value_history_on_edge_rows(spark):
         ("202601010400", "202601010600", None),
         ("202601010600", None, "b"),
     ]
+
+
+def test_ledger_ties_and_key_mismatches(spark):
+    from snaplinks.plans.facts_sql import LOAD_STATUS_SQL, PENDING_SNAPSHOTS_SQL
+
+    # Invented ledger: equal load times with different statuses, a failed load after
+    # an ok one, a partial load, and keys that differ only by a trailing slash.
+    u, w = "https://www.shop.example/", datetime(2026, 1, 1, 1)
+    facts = [(u, t, "div", "text", "div", "", "", "x", w) for t in ("202601010000", "202601010100", "202601010200", "202601010300")]
+    facts.append((u.rstrip("/"), "202601010000", "div", "text", "div", "", "", "x", w))
+    ledger = [
+        (1, u, "202601010000", "links", "failed", w), (2, u, "202601010000", "links", "ok", w),
+        (3, u, "202601010100", "links", "ok", w), (4, u, "202601010100", "links", "failed", datetime(2026, 1, 1, 2)),
+        (5, u, "202601010200", "links", "partial", w), (6, u, "202601010300", "unmatched", "ok", w),
+        (7, u, "209901010000", "links", "ok", w),
+    ]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "load_ledger": (ledger, "entry_id bigint, url string, insert_time string, target string, status string, loaded_at timestamp"),
+    })
+    st = jobs.load_status(spark, root)
+    assert_same(st, *duck(root, LOAD_STATUS_SQL), "load_status")
+    by = {(r.insert_time, r.target): (r.status, r.attempts, r.needs_reload) for r in st.collect()}
+    assert by[("202601010000", "links")] == ("ok", 2, False)
+    assert by[("202601010100", "links")] == ("failed", 2, True)
+    pend = jobs.pending_snapshots(spark, root)
+    assert_same(pend, *duck(root, PENDING_SNAPSHOTS_SQL), "pending")
+    assert {(r.url, r.insert_time) for r in pend.collect()} == {
+        (u, "202601010200"), (u, "202601010300"), (u.rstrip("/"), "202601010000"),
+    }
