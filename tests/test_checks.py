@@ -207,3 +207,26 @@ def test_ledger_ties_and_key_mismatches(spark):
     assert {(r.url, r.insert_time) for r in pend.collect()} == {
         (u, "202601010200"), (u, "202601010300"), (u.rstrip("/"), "202601010000"),
     }
+
+
+def test_image_alt_audit_on_edge_rows(spark):
+    from snaplinks.plans.facts_sql import IMAGE_ALT_AUDIT_SQL
+
+    # Invented images: alt of ideographic and no-break spaces only, null alt, no alt
+    # row, a real alt padded with an ideographic space, and a later write fixing one.
+    u, t = "https://www.shop.example/", "202601010000"
+    w1, w2 = datetime(2026, 1, 1, 0, 1), datetime(2026, 1, 1, 0, 2)
+    facts = [
+        (u, t, "div/a/img", "alt", "div", "", "a/img", "　  ", w1),
+        (u, t, "div/a[2]/img", "alt", "div", "", "a[2]/img", None, w1),
+        (u, t, "div/a[3]/img", "src", "div", "", "a[3]/img", "https://x.example/i.png", w1),
+        (u, t, "div/a[4]/img[2]", "alt", "div", "", "a[4]/img[2]", "　Sale", w1),
+        (u, t, "div/a[5]/img", "alt", "div", "", "a[5]/img", "", w1),
+        (u, t, "div/a[5]/img", "alt", "div", "", "a[5]/img", "Fixed", w2),
+        (u, t, "div/a[6]/imgx", "alt", "div", "", "a[6]/imgx", "", w1),
+    ]
+    root = write_root(spark, {"page_facts": (facts, FACT_SCHEMA)})
+    got = jobs.image_alt_audit(spark, root)
+    assert_same(got, *duck(root, IMAGE_ALT_AUDIT_SQL), "image_alt_audit")
+    r = got.first()
+    assert (r.n_images, r.n_missing_alt) == (5, 3)
