@@ -230,3 +230,29 @@ def test_image_alt_audit_on_edge_rows(spark):
     assert_same(got, *duck(root, IMAGE_ALT_AUDIT_SQL), "image_alt_audit")
     r = got.first()
     assert (r.n_images, r.n_missing_alt) == (5, 3)
+
+
+def test_quality_gate_with_marker_and_conflicting_repeats(spark):
+    from snaplinks.plans.facts_sql import DUPLICATE_FACTS_SQL
+
+    # Invented snapshots: one with the marker link, one without, one too small; and
+    # repeated writes where a null and a value conflict.
+    u, w = "https://www.shop.example/", datetime(2026, 1, 1, 1)
+    f = []
+    for t, link in (("202601010000", "https://www.shop.example/fans"), ("202601010100", "https://www.shop.example/x")):
+        for i in range(3):
+            f.append((u, t, f"div/ul/li[{i + 2}]/a", "href", "div", f"div/ul/li[{i + 2}]", "/a", link if i == 0 else f"/p{i}", w))
+            f.append((u, t, f"div/ul/li[{i + 2}]/a", "text", "div", f"div/ul/li[{i + 2}]", "/a", f"t{i}", w))
+    f.append((u, "202601010200", "div", "text", "div", "", "", "x", w))
+    f.append((u, "202601010200", "div", "text", "div", "", "", None, w))
+    f.append((u, "202601010200", "div", "text", "div", "", "", "x", w))
+    root = write_root(spark, {"page_facts": (f, FACT_SCHEMA)})
+    q = {r.insert_time: (r.n_facts, r.has_marker, r.status) for r in jobs.snapshot_quality(spark, root, 2, "/fans").collect()}
+    assert q == {
+        "202601010000": (6, True, "ok"),
+        "202601010100": (6, False, "no_marker"),
+        "202601010200": (1, False, "too_few"),
+    }
+    d = jobs.duplicate_facts(spark, root)
+    assert_same(d, *duck(root, DUPLICATE_FACTS_SQL), "duplicate_facts")
+    assert [(r.n_rows, r.n_keys, r.n_extra, r.n_conflicts) for r in d.collect()] == [(3, 1, 2, 1)]
