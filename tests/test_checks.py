@@ -256,3 +256,27 @@ def test_quality_gate_with_marker_and_conflicting_repeats(spark):
     d = jobs.duplicate_facts(spark, root)
     assert_same(d, *duck(root, DUPLICATE_FACTS_SQL), "duplicate_facts")
     assert [(r.n_rows, r.n_keys, r.n_extra, r.n_conflicts) for r in d.collect()] == [(3, 1, 2, 1)]
+
+
+def test_click_depth_with_cycles_and_self_links(spark):
+    from snaplinks.plans import analytics
+    from snaplinks.plans.analytics_sql import SITE_CLICK_DEPTH_SQL
+
+    # Invented link graph: home -> a -> b -> a (cycle), b -> b (self-link), a link with
+    # a query string, and a page nobody links to.
+    home, a, b, c = ("https://www.shop.example/", "https://www.shop.example/web/a",
+                     "https://www.shop.example/web/b", "https://www.shop.example/web/c")
+    w, t = datetime(2026, 1, 1, 1), "202601010000"
+    edges = [(home, a + "?loc=1"), (a, b), (b, a), (b, b + "#top")]
+    facts = [(src, t, f"div/ul/li[{i + 2}]/a", "href", "div", f"div/ul/li[{i + 2}]", "/a", dst, w) for i, (src, dst) in enumerate(edges)]
+    facts.append((c, t, "div", "text", "div", "", "", "x", w))
+    rules = [(1, "div", "", "box")]
+    routes = [(1, "home_page", "^https://www\\.[a-z]+\\.example/?$", None), (2, "classify", "^https://www\\.[a-z]+\\.example/web/", "t")]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": (rules, "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+        "page_routes": (routes, "route_id int, page_type string, pattern string, table_name string"),
+    })
+    got = analytics.site_click_depth(spark, root)
+    assert_same(got, *duck(root, SITE_CLICK_DEPTH_SQL), "site_click_depth")
+    assert {(r.url, r.depth) for r in got.collect()} == {(home, 0), (a, 1), (b, 2)}
