@@ -280,3 +280,23 @@ def test_click_depth_with_cycles_and_self_links(spark):
     got = analytics.site_click_depth(spark, root)
     assert_same(got, *duck(root, SITE_CLICK_DEPTH_SQL), "site_click_depth")
     assert {(r.url, r.depth) for r in got.collect()} == {(home, 0), (a, 1), (b, 2)}
+
+
+def test_merge_ties_and_late_writes(spark):
+    from snaplinks.plans.facts_sql import MERGE_LATE_FACTS_SQL
+
+    # Invented writes of two keys: equal write times with a null and a value; a later
+    # write that differs only by a leading blank; exact repeats.
+    u, t = "https://www.shop.example/", "202601010000"
+    w1, w2 = datetime(2026, 1, 1, 0, 1), datetime(2026, 1, 1, 0, 9)
+    facts = [
+        (u, t, "div/p", "text", "div", "", "p", None, w1),
+        (u, t, "div/p", "text", "div", "", "p", "a", w1),
+        (u, t, "div/p", "text", "div", "", "p", "a", w1),
+        (u, t, "div/ul/li/a", "href", "div", "div/ul/li", "/a", "https://x.example/A", w1),
+        (u, t, "div/ul/li/a", "href", "div", "div/ul/li", "/a", " https://x.example/A", w2),
+    ]
+    root = write_root(spark, {"page_facts": (facts, FACT_SCHEMA)})
+    got = jobs.merge_late_facts(spark, root)
+    assert_same(got, *duck(root, MERGE_LATE_FACTS_SQL), "merge_late_facts")
+    assert {(r.xpath, r.value) for r in got.collect()} == {("div/p", "a"), ("div/ul/li/a", " https://x.example/A")}
