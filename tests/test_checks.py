@@ -300,3 +300,27 @@ def test_merge_ties_and_late_writes(spark):
     got = jobs.merge_late_facts(spark, root)
     assert_same(got, *duck(root, MERGE_LATE_FACTS_SQL), "merge_late_facts")
     assert {(r.xpath, r.value) for r in got.collect()} == {("div/p", "a"), ("div/ul/li/a", " https://x.example/A")}
+
+
+def test_link_changes_across_an_empty_link_set(spark):
+    from snaplinks.plans.facts_sql import LINK_CHANGES_SQL
+
+    # Invented page whose middle snapshot carries no links at all.
+    u, w = "https://www.shop.example/", datetime(2026, 1, 1, 3)
+    facts = [
+        (u, "202601010000", "div/ul/li/a", "href", "div", "div/ul/li", "/a", "https://x.example/1", w),
+        (u, "202601010000", "div/ul/li[2]/a", "href", "div", "div/ul/li[2]", "/a", "https://x.example/2", w),
+        (u, "202601010100", "div/p", "text", "div", "", "p", "no links", w),
+        (u, "202601010200", "div/ul/li/a", "href", "div", "div/ul/li", "/a", "https://x.example/1", w),
+    ]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": ([(1, "div", "", "box")], "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+    })
+    got = jobs.link_changes(spark, root)
+    assert_same(got, *duck(root, LINK_CHANGES_SQL), "link_changes")
+    assert sorted((r.insert_time, r.href, r.change) for r in got.collect()) == [
+        ("202601010100", "https://x.example/1", "removed"),
+        ("202601010100", "https://x.example/2", "removed"),
+        ("202601010200", "https://x.example/1", "added"),
+    ]
