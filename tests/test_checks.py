@@ -324,3 +324,28 @@ def test_link_changes_across_an_empty_link_set(spark):
         ("202601010100", "https://x.example/2", "removed"),
         ("202601010200", "https://x.example/1", "added"),
     ]
+
+
+def test_section_headings_on_edge_rows(spark):
+    from snaplinks.plans.facts_sql import SECTION_HEADINGS_SQL
+
+    # Invented headings: plain h3 and h4, h3[2] and h3/a (not headings), a heading in
+    # an ignored block, one whose text and markup differ, and one in a menu.
+    u, t, w = "https://www.shop.example/", "202601010000", datetime(2026, 1, 1, 0, 5)
+    rows = [
+        ("div[2]/h3", "text", "div[2]", "", "h3", "Top"), ("div[2]/h3", "innerHTML", "div[2]", "", "h3", "<b>Top</b>"),
+        ("div[2]/h4", "text", "div[2]", "", "h4", "Sub"), ("div[2]/h3[2]", "text", "div[2]", "", "h3[2]", "Second"),
+        ("div[2]/h3/a", "text", "div[2]", "", "h3/a", "Linked"), ("div/h3", "text", "div", "", "h3", "Ignored"),
+        ("nav/ul/li/h3", "text", "nav", "nav/ul/li", "/h3", "Menu"),
+    ]
+    facts = [(u, t, x, d, g1, g2, sx, v, w) for x, d, g1, g2, sx, v in rows]
+    rules = [(1, "div[2]", "", "box"), (2, "div", "", "Ignore"), (3, "", "nav/ul/li/", "m")]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": (rules, "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+    })
+    got = jobs.section_headings(spark, root)
+    assert_same(got, *duck(root, SECTION_HEADINGS_SQL), "section_headings")
+    assert sorted((r.xpath, r.datatype, r.value) for r in got.collect()) == [
+        ("div[2]/h3", "innerHTML", "<b>Top</b>"), ("div[2]/h3", "text", "Top"), ("div[2]/h4", "text", "Sub"),
+    ]
