@@ -349,3 +349,23 @@ def test_section_headings_on_edge_rows(spark):
     assert sorted((r.xpath, r.datatype, r.value) for r in got.collect()) == [
         ("div[2]/h3", "innerHTML", "<b>Top</b>"), ("div[2]/h3", "text", "Top"), ("div[2]/h4", "text", "Sub"),
     ]
+
+
+def test_verify_groups_with_several_stale_triples(spark):
+    from snaplinks.plans.facts_sql import VERIFY_FACT_GROUPS_SQL
+
+    # Invented rows of one path: correct groups, and two different stale triples.
+    u, t, w = "https://www.shop.example/", "202601010000", datetime(2026, 1, 1, 0, 5)
+    x = "div[4]/div/ul/li[2]/a"
+    facts = [
+        (u, t, x, "href", "div[4]/div", "div[4]/div/ul/li[2]", "/a", "v", w),
+        (u, t, x, "text", x, "", "", "v", w),
+        (u, t, x, "text", x, "", "", "v", w),
+        (u, t, x, "innerHTML", "div[4]", "div[4]/div/ul", "/li[2]/a", "v", w),
+    ]
+    root = write_root(spark, {"page_facts": (facts, FACT_SCHEMA)})
+    got = jobs.verify_fact_groups(spark, root)
+    assert_same(got, *duck(root, VERIFY_FACT_GROUPS_SQL), "verify_fact_groups")
+    r = got.first()
+    assert (r.stored_group_lv1, r.stored_group_lv2, r.n_rows) == ("div[4]", "div[4]/div/ul", 3)
+    assert (r.expected_group_lv1, r.expected_group_lv2, r.expected_sub_xpath) == ("div[4]/div", "div[4]/div/ul/li[2]", "/a")
