@@ -369,3 +369,26 @@ def test_verify_groups_with_several_stale_triples(spark):
     r = got.first()
     assert (r.stored_group_lv1, r.stored_group_lv2, r.n_rows) == ("div[4]", "div[4]/div/ul", 3)
     assert (r.expected_group_lv1, r.expected_group_lv2, r.expected_sub_xpath) == ("div[4]/div", "div[4]/div/ul/li[2]", "/a")
+
+
+def test_rule_coverage_ties_and_overlaps(spark):
+    from snaplinks.plans.facts_sql import RULE_COVERAGE_SQL
+
+    # Invented rules: two exact rules for one block (the later wins), two overlapping
+    # fragments (the later wins), a rule that matches nothing, and an empty rule.
+    u, w = "https://www.shop.example/", datetime(2026, 1, 1, 0, 5)
+    facts = [
+        (u, t, "div/ul/li/a", "href", "div", "div/ul/li", "/a", "https://x.example/1", w)
+        for t in ("202601010000", "202601010100")
+    ] + [(u, "202601010000", "div/p", "text", "div", "", "p", "x", w)]
+    rules = [(1, "div", "", "a"), (2, "div", "", "b"), (3, "", "div/ul/", "m"), (4, "", "div/ul/li/", "n"),
+             (5, "span", "", "c"), (6, "", "", "none")]
+    root = write_root(spark, {
+        "page_facts": (facts, FACT_SCHEMA),
+        "class_rules": (rules, "rule_id int, group_lv1 string, group_lv2 string, class_name string"),
+    })
+    got = jobs.rule_coverage(spark, root)
+    assert_same(got, *duck(root, RULE_COVERAGE_SQL), "rule_coverage")
+    by = {r.rule_id: (r.kind, r.n_facts, r.n_snapshots) for r in got.collect()}
+    assert by == {1: ("exact", 0, 0), 2: ("exact", 3, 2), 3: ("fragment", 0, 0), 4: ("fragment", 2, 2),
+                  5: ("exact", 0, 0), 6: ("none", 0, 0)}
