@@ -392,3 +392,30 @@ def test_rule_coverage_ties_and_overlaps(spark):
     by = {r.rule_id: (r.kind, r.n_facts, r.n_snapshots) for r in got.collect()}
     assert by == {1: ("exact", 0, 0), 2: ("exact", 3, 2), 3: ("fragment", 0, 0), 4: ("fragment", 2, 2),
                   5: ("exact", 0, 0), 6: ("none", 0, 0)}
+
+
+def test_markup_defects_on_edge_captures(spark):
+    from snaplinks.plans import links as L
+    from snaplinks.plans.links_sql import MARKUP_DEFECTS_SQL
+
+    # Invented captures with awkward markup; one is delivered twice.
+    u, t, w = "https://www.shop.example/", "202601010000", datetime(2026, 1, 1, 0, 5)
+    docs = [
+        (1, "<HTML><BODY><P>a<P>b</p></BODY></HTML>", 200),
+        (2, "<body><pre>x</pre><p>y</p><!-- </body> --></html>", 200),
+        (3, "<body><p>x</p><script>document.write('</body>')</script>", 200),
+        (4, None, 200),
+        (5, "", 200),
+        (6, "<body>error</body>", 503),
+        (7, "<body><p class='a'>x<p/></body>", 200),
+        (7, "<body><p class='a'>x<p/></body>", 200),
+    ]
+    caps = [(i, u, "www.shop.example", t, w, w, s, h) for i, h, s in docs]
+    root = write_root(spark, {"page_snapshots": (caps, "snap_id bigint, url string, site string, insert_time string, captured_at timestamp, arrived_at timestamp, http_status int, html string")})
+    got = L.markup_defects(spark, root)
+    assert_same(got, *duck(root, MARKUP_DEFECTS_SQL), "markup_defects")
+    by = {r.snap_id: (r.empty, r.no_body_close, r.unclosed_p, r.defective) for r in got.collect()}
+    assert by == {
+        1: (False, False, 1, True), 2: (False, True, 0, True), 3: (False, True, 0, True),
+        4: (True, False, 0, True), 5: (True, False, 0, True), 7: (False, False, 2, True),
+    }
