@@ -419,3 +419,25 @@ def test_markup_defects_on_edge_captures(spark):
         1: (False, False, 1, True), 2: (False, True, 0, True), 3: (False, True, 0, True),
         4: (True, False, 0, True), 5: (True, False, 0, True), 7: (False, False, 2, True),
     }
+
+
+def test_dedupe_snapshots_on_edge_captures(spark):
+    from snaplinks.plans import links as L
+    from snaplinks.plans.links_sql import DEDUPE_SNAPSHOTS_SQL
+
+    # Invented captures of one page and hour, plus a page whose only body failed.
+    u, v, t = "https://www.shop.example/", "https://www.shop.example/web/x", "202601010000"
+    a, b, c = datetime(2026, 1, 1, 0, 10), datetime(2026, 1, 1, 0, 20), datetime(2026, 1, 1, 0, 30)
+    caps = [
+        (1, u, "s", t, a, a, 200, "<body>one</body>"),
+        (2, u, "s", t, b, b, 200, "<body>two</body>"),
+        (3, u, "s", t, b, c, 200, "<body>three</body>"),
+        (3, u, "s", t, b, c, 200, "<body>three</body>"),
+        (4, u, "s", t, c, c, 500, "<body>err</body>"),
+        (5, u, "s", t, c, c, 200, ""),
+        (6, v, "s", t, a, a, 404, "<body>missing</body>"),
+    ]
+    root = write_root(spark, {"page_snapshots": (caps, "snap_id bigint, url string, site string, insert_time string, captured_at timestamp, arrived_at timestamp, http_status int, html string")})
+    got = L.dedupe_snapshots(spark, root)
+    assert_same(got, *duck(root, DEDUPE_SNAPSHOTS_SQL), "dedupe_snapshots")
+    assert [(r.url, r.snap_id) for r in got.collect()] == [(u, 3)]
