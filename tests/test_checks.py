@@ -441,3 +441,27 @@ def test_dedupe_snapshots_on_edge_captures(spark):
     got = L.dedupe_snapshots(spark, root)
     assert_same(got, *duck(root, DEDUPE_SNAPSHOTS_SQL), "dedupe_snapshots")
     assert [(r.url, r.snap_id) for r in got.collect()] == [(u, 3)]
+
+
+def test_capture_counts_at_the_lateness_boundary(spark):
+    from datetime import timedelta
+
+    from snaplinks.plans import streams as S
+    from snaplinks.plans.links_sql import STREAM_CAPTURE_COUNTS_SQL
+
+    # Invented captures of one hour: on time, exactly at the allowance, one
+    # microsecond past it, a re-delivery, and a failure.
+    u, t = "https://www.shop.example/", "202601010000"
+    cap = datetime(2026, 1, 1, 0, 30)
+    limit = datetime(2026, 1, 2, 1, 0)
+    caps = [
+        (1, u, "s", t, cap, cap, 200, "<body></body>"),
+        (2, u, "s", t, cap, limit, 200, "<body></body>"),
+        (3, u, "s", t, cap, limit + timedelta(microseconds=1), 200, "<body></body>"),
+        (1, u, "s", t, cap, cap + timedelta(hours=2), 200, "<body></body>"),
+        (4, u, "s", t, cap, cap, 503, None),
+    ]
+    root = write_root(spark, {"page_snapshots": (caps, "snap_id bigint, url string, site string, insert_time string, captured_at timestamp, arrived_at timestamp, http_status int, html string")})
+    got = S.stream_capture_counts(spark, root)
+    assert_same(got, *duck(root, STREAM_CAPTURE_COUNTS_SQL), "capture_counts")
+    assert [(r.n_captures, r.n_ok) for r in got.collect()] == [(3, 2)]
