@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,33 @@ def map_documents(
     return map_arrow(texts, run, f"doc_id long, {schema}")
 
 
+def batch_slices(rows: pa.RecordBatch, size: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+    """Runs of (id, text) rows with about ``size`` bytes of text in all, one row at least."""
+    ends = np.cumsum(pc.binary_length(rows.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield rows.slice(start, stop - start)
+        start = stop
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of texts of bounded size, one text at least."""
+    return (rows.column(1) for rows in batch_slices(pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])))
+
+
+def distinct_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, each word's place among them, and where texts begin.
+
+    An empty word may stand at either end of a text.
+    """
+    split = pc.ascii_split_whitespace(texts.view(pa.string()))
+    coded = split.flatten().dictionary_encode()
+    offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+    return coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy(), offsets
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word that is the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

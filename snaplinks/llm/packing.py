@@ -153,8 +153,8 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
                 yield pa.RecordBatch.from_arrays([*arrays, ids], schema=PIECES)
 
         for part in parts:
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                packer.add(doc_id, np.frombuffer(encode(text.as_py()) + end, "<u4"))
+            for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
+                packer.add(doc_id, np.frombuffer(ids + end, "<u4"))
                 if packer.held >= PLANNED:
                     yield from packed(False)
         yield from packed(True)

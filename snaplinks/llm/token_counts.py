@@ -12,12 +12,15 @@ import functools
 import heapq
 import json
 import re
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from snaplinks.llm.batches import id_and_text, map_documents
-from snaplinks.llm.vocabulary import KNOWN_WORDS, ignores_space, load, read_tokenizer
+from snaplinks.llm.batches import distinct_words, id_and_text, map_arrow, text_slices
+from snaplinks.llm.vocabulary import KNOWN_WORDS, PieceSplitter, ignores_space, load, read_tokenizer
 
 
 class MergeCounter:
@@ -40,6 +43,7 @@ class MergeCounter:
         tokenizer = load(definition)
         self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.by_word = ignores_space(tokenizer)
+        self.splitter = PieceSplitter(definition)
         self.known: dict[bytes, int] = {}
         self.pieces: dict[str, int] = {}
 
@@ -80,8 +84,11 @@ class MergeCounter:
         """Tokens of a text that holds no added token."""
         if self.normalizer:
             text = self.normalizer.normalize_str(text)
+        return self.of_pieces([piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(text)])
+
+    def of_pieces(self, pieces: Iterable[str]) -> int:
         total = 0
-        for piece, _ in self.pre_tokenizer.pre_tokenize_str(text):
+        for piece in pieces:
             n = self.pieces.get(piece)
             if n is None:
                 if len(self.pieces) >= KNOWN_WORDS:
@@ -97,17 +104,27 @@ class MergeCounter:
         parts = self.added.split(string)
         return len(parts) - 1 + sum(self.plain(p) for p in parts if p)
 
-    def count(self, text: bytes) -> int:
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Tokens of each text of a binary array."""
         if not self.by_word:
-            return self._count(text)
-        words = text.split()
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KNOWN_WORDS:
+            return np.array([self._count(text) for text in texts.to_pylist()], np.int64)
+        totals = [np.zeros(0, np.int64)]
+        for part in text_slices(texts):
+            words, places, offsets = distinct_words(part)
+            found = list(map(self.known.get, words))
+            if None in found:
+                self._learn([word for word, n in zip(words, found) if n is None])
+                found = [self.known[word] if n is None else n for word, n in zip(words, found)]
+            sums = np.concatenate([[0], np.cumsum(np.array(found, np.int64)[places])])
+            totals.append(sums[offsets[1:]] - sums[offsets[:-1]])
+        return np.concatenate(totals)
+
+    def _learn(self, words: list[bytes]) -> None:
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-            new = set(words)
-        for word in new:
-            self.known[word] = self._count(word)
-        return sum(map(self.known.__getitem__, words))
+        for word in words:
+            pieces = self.splitter.pieces(word)
+            self.known[word] = self._count(word) if pieces is None else self.of_pieces(map(self.splitter.shown, pieces))
 
 
 @functools.lru_cache(maxsize=2)
@@ -125,14 +142,11 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 204
     """
     definition = read_tokenizer(tokenizer)
 
-    def make():
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(definition).count
+        for part in parts:
+            n = count(part.column(1))
+            arrays = [part.column(0), pc.binary_length(part.column(1)).cast(pa.int64()), pa.array(n), pa.array(n > limit)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-        def of(text: bytes) -> tuple:
-            n = count(text)
-            return len(text), n, n > limit
-
-        return of
-
-    fields = [pa.field("n_bytes", pa.int64()), pa.field("n_tokens", pa.int64()), pa.field("over_limit", pa.bool_())]
-    return map_documents(id_and_text(docs), make, "n_bytes long, n_tokens long, over_limit boolean", fields)
+    return map_arrow(id_and_text(docs), run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
