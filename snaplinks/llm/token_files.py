@@ -1,17 +1,17 @@
 """Token ids in compact binary files: frequent ids take one byte.
 
-Ids are replaced by their rank in the corpus, most frequent first, and written in a
+Ids are replaced by their rank in the block, most frequent first, and written in a
 byte-aligned variable-length code whose control bytes are kept apart from the data: each
 control byte holds the lengths of four values, so that reading is a table lookup.
 
-A file is a run of blocks.  A block is a header of four little-endian 64-bit integers
-(format mark, documents, ids, data bytes), the documents' ids, the number of token ids of
-each document, the control bytes, the data bytes and a line feed.
+A file is a run of blocks that can be read on their own.  A block is a header of five
+little-endian 64-bit integers (format mark, documents, token ids, distinct token ids, data
+bytes), the documents' ids, the number of token ids of each document, the distinct token
+ids by rank (32 bits each), the control bytes, the data bytes and a line feed.
 """
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snaplinks.llm.batches import id_and_text, map_arrow, stored
+from snaplinks.llm.batches import batch_slices, id_and_text, map_arrow
 from snaplinks.llm.vocabulary import encoder, read_tokenizer
 
 MARK = 0x31444954_4B4E5253
-# Token ids in a block and, about, in a file.
-BLOCK = 1 << 20
-FILE = 1 << 24
+# Bytes of text in a block, about.
+BLOCK = 4 << 20
 NULL_ID = np.iinfo(np.int64).min
 
 # By control byte, the lengths of its four values.
@@ -51,15 +50,22 @@ def expand(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     return values.view("<u4").reshape(-1)
 
 
-def block(doc_ids: list[int | None], sizes: list[int], ranks: np.ndarray) -> bytes:
-    control, data = compress(ranks)
+def block(doc_ids: list[int | None], parts: list[np.ndarray]) -> bytes:
+    """The documents with these ids and token ids, as one block."""
+    tokens = np.concatenate(parts)
+    counts = np.bincount(tokens)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.zeros(len(counts), "<u4")
+    ranks[order] = np.arange(len(order))
+    control, data = compress(ranks[tokens])
     ids = np.array([NULL_ID if i is None else i for i in doc_ids], "<i8")
-    header = np.array([MARK, len(ids), len(ranks), len(data)], "<i8")
-    return b"".join(a.tobytes() for a in (header, ids, np.array(sizes, "<i8"), control, data))
+    header = np.array([MARK, len(ids), len(tokens), len(order), len(data)], "<i8")
+    sizes = np.array(list(map(len, parts)), "<i8")
+    return b"".join(a.tobytes() for a in (header, ids, sizes, order.astype("<u4"), control, data))
 
 
 def read_blocks(content: memoryview) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Document ids, their numbers of token ids and all ranks, block by block."""
+    """Document ids, their numbers of token ids and all token ids, block by block."""
     at = 0
 
     def take(count: int, kind: str) -> np.ndarray:
@@ -69,96 +75,47 @@ def read_blocks(content: memoryview) -> Iterator[tuple[np.ndarray, np.ndarray, n
         return found
 
     while at < len(content):
-        mark, docs, count, size = take(4, "<i8").tolist()
+        mark, docs, count, distinct, size = take(5, "<i8").tolist()
         if mark != MARK:
             raise ValueError("not a token file")
-        ids, sizes = take(docs, "<i8"), take(docs, "<i8")
-        yield ids, sizes, expand(take(-(-count // 4), "u1"), take(size, "u1"), count)
+        ids, sizes, order = take(docs, "<i8"), take(docs, "<i8"), take(distinct, "<u4")
+        yield ids, sizes, order[expand(take(-(-count // 4), "u1"), take(size, "u1"), count)]
         at += 1
 
 
-def encode_documents(docs: DataFrame, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
-    """doc_id and the token ids of each text with ``end_id``, as little-endian 32-bit integers."""
+def write_token_files(docs: DataFrame, folder: str, end_id: int = 1, tokenizer: str | None = None) -> None:
+    """Write all documents' token ids to ``folder``, in ascending order of doc_id (null first).
+
+    docs: doc_id and text; other columns are ignored.  Each document is its token ids and
+    ``end_id``; a null or empty text is only that.
+    """
     definition = read_tokenizer(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for part in parts:
-            ids = pa.array([encode(t.as_py()) + end for t in part.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])
-
-    return map_arrow(id_and_text(docs), run, "doc_id long, ids binary")
-
-
-def frequency_order(encoded: DataFrame) -> np.ndarray:
-    """All token ids in use, most frequent first; no longer than the vocabulary."""
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(0, np.int64)
-        for part in parts:
-            for ids in part.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(found) > len(counts):
-                    counts, found = found, counts
-                counts[: len(found)] += found
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["id", "n"])
-
-    counts = map_arrow(encoded.select("ids"), run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    found = counts.toArrow()
-    ids, n = found.column("id").to_numpy(), found.column("n").to_numpy()
-    return ids[np.lexsort((ids, -n))]
+            for rows in batch_slices(part, BLOCK):
+                ids = [np.frombuffer(found + end, "<u4") for found in encode(rows.column(1))]
+                yield pa.RecordBatch.from_arrays([pa.array([block(rows.column(0).to_pylist(), ids)], pa.binary())], ["block"])
 
-
-def write_token_files(docs: DataFrame, folder: str, end_id: int = 1, tokenizer: str | None = None) -> np.ndarray:
-    """Write all documents' token ids to ``folder``, in ascending order of doc_id (null first).
-
-    docs: doc_id and text; other columns are ignored.  A null or empty text is its end id
-    alone.  Returns the token ids by rank, which reading needs.
-    """
-    encoded = stored(encode_documents(docs, end_id, tokenizer), "token-ids")
-    order = frequency_order(encoded)
-    ranks = np.zeros(int(order.max()) + 1 if len(order) else 1, "<u4")
-    ranks[order] = np.arange(len(order))
-    total = encoded.select(F.sum(F.octet_length("ids"))).first()[0] or 0
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, sizes, held, count = [], [], [], 0
-
-        def blocks() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([block(doc_ids, sizes, ranks[np.concatenate(held)])])], ["block"])
-
-        for part in parts:
-            for doc_id, ids in zip(part.column(0).to_pylist(), part.column(1)):
-                found = np.frombuffer(ids.as_py(), "<u4")
-                doc_ids.append(doc_id), sizes.append(len(found)), held.append(found)
-                count += len(found)
-                if count >= BLOCK:
-                    yield blocks()
-                    doc_ids, sizes, held, count = [], [], [], 0
-        if count:
-            yield blocks()
-
-    ordered = encoded.repartitionByRange(max(1, total // 4 // FILE + 1), "doc_id").sortWithinPartitions("doc_id")
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # The text writer stores the bytes as they are and adds one line feed to each row.
     map_arrow(ordered, run, "block binary").select(F.col("block").cast("string").alias("value")).write.text(folder)
-    return order
 
 
-def read_token_files(spark: SparkSession, folder: str, order: np.ndarray) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the files: doc_id, start (ids before it), n_tokens, ids_crc32 and ids.
 
     ids are little-endian unsigned 32-bit integers.
     """
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = order.astype("<u4")
         for part in parts:
             for path, content in zip(part.column(0).to_pylist(), part.column(1)):
                 before = 0
-                for doc_ids, sizes, ranks in read_blocks(memoryview(content.as_buffer())):
-                    ids, ends = ids_of[ranks], np.cumsum(sizes)
+                for doc_ids, sizes, ids in read_blocks(memoryview(content.as_buffer())):
+                    ends = np.cumsum(sizes)
                     found = [ids[e - n : e].tobytes() for e, n in zip(ends.tolist(), sizes.tolist())]
                     columns = {
                         "path": pa.array([path] * len(found)),
