@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplinks.llm import batches, line_store, mixing, ordinal, packing, repetition, token_counts, token_files
+from snaplinks.llm import batches, jaccard, line_store, maxscore, mixing, ordinal, packing, repetition, token_counts, token_files
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -56,8 +56,8 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def store_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents' token ids to binary files, then list what the files hold."""
     folder = batches.new_folder(spark, "token-files")
-    order = token_files.write_token_files(read(spark, root, "documents"), folder)
-    listed = batches.stored(token_files.read_token_files(spark, folder, order).drop("ids"), "token-list")
+    token_files.write_token_files(read(spark, root, "documents"), folder)
+    listed = batches.stored(token_files.read_token_files(spark, folder).drop("ids"), "token-list")
     return token_files.with_global_start(listed)
 
 
@@ -65,3 +65,14 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines each document loses because at least three documents share them."""
     cleaned = line_store.drop_shared_lines(read(spark, root, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    return jaccard.similar_documents(read(spark, root, "documents"), n=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector id."""
+    vectors = read(spark, root, "embeddings")
+    return maxscore.top_products(vectors.filter("vec_id % 20 = 0"), vectors)
