@@ -8,9 +8,10 @@ group make a subset: with more than k / 2 groups, one group holds at most one of
 differences, which spoils one part and leaves the subset of the other two.
 
 Equal sets count as one node throughout, whatever the number of their copies.  Nodes that
-share a signature are first compared with the bucket's smallest node.  Buckets that still
-hold several components are then compared pair by pair on bit sketches, whose distance
-never exceeds that of the sets, and the pairs within reach on the sets themselves.
+share a signature are first compared with the smallest node that has it.  The nodes that
+met the same smallest node and still lie in several components are then compared with each
+other: on bit sketches, whose distance never exceeds that of the sets, and within reach on
+the sets themselves.  Only links that join two components are returned.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from snaplinks.llm.batches import distinct_words, id_and_text, map_arrow, mix, s
 from snaplinks.llm.components import components
 
 SKETCH_BITS = 4096
-# Nodes of one bucket that are compared in one group; larger buckets are cut into blocks.
-BLOCK = 2048
+# Nodes that are compared with each other in one task; larger groups are cut into blocks,
+# and every two blocks meet.
+BLOCK = 1024
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -154,18 +156,21 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     return map_arrow(rows, run, "node long, size long, sketch binary, grams binary")
 
 
+def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` / 100 of their union."""
+    both = np.concatenate([one, other])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            keep = []
-            for one, other in zip(part.column(2), part.column(3)):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+            sides = zip(part.column(2), part.column(3))
+            keep = [alike(*(np.frombuffer(side.as_buffer(), np.uint64) for side in pair), percent) for pair in sides]
             yield part.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
     one = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
@@ -174,60 +179,61 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(rows, run, "a long, b long")
 
 
-def _open_pairs(buckets: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, lie in different components and may still be similar.
+def _joining_links(group: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Links of a group's nodes that join different components, one for each join.
 
-    Pairs with the bucket's smallest node are left out: they have been compared.
+    With two different blocks i and j, only nodes of different blocks are compared.
     """
-    labels = sets.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "size", "sketch")
-    rest = buckets.filter("node != first").join(labels.drop("sketch", "size"), "node")
-    open_ = rest.groupBy("signature").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count("*").alias("_n"))
-    open_ = open_.filter("_a != _b").select("signature", F.ceil(F.col("_n") / BLOCK).cast("int").alias("_blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
-    members = rest.select("signature", "node").distinct().join(open_, "signature").withColumn("block", block)
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    members = members.select("signature", "node", "block", other.alias("_other"))
-    members = members.select("signature", "node", "block", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"))
-    signatures = Signatures(percent)
-
-    def pairs_of(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        nodes, parts, sizes = (group.column(c).to_numpy() for c in ("node", "component", "size"))
-        blocks, cross = group.column("block").to_numpy(), group.column("i")[0].as_py() != group.column("j")[0].as_py()
-        bits = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-        found_a, found_b = [], []
-        for i in range(len(nodes) - 1):
-            later = np.flatnonzero((parts[i + 1 :] != parts[i]) & ((blocks[i + 1 :] != blocks[i]) == cross)) + i + 1
-            apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = later[apart <= (sizes[later] + sizes[i]) * (100 - percent) // (100 + signatures.percent)]
-            found_a.append(np.full(len(near), nodes[i])), found_b.append(nodes[near])
-        return np.concatenate(found_a), np.concatenate(found_b)
+    nodes, parts, sizes, blocks = (group.column(c).to_numpy().copy() for c in ("node", "component", "size", "block"))
+    cross = group.column("i")[0].as_py() != group.column("j")[0].as_py()
+    bits = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
+    sets, links = group.column("grams").combine_chunks(), []
+    sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+    grams = lambda i: np.frombuffer(sets[i].as_buffer(), np.uint64)
+    for i in range(len(nodes) - 1):
+        later = np.flatnonzero((parts[i + 1 :] != parts[i]) & ((blocks[i + 1 :] != blocks[i]) == cross)) + i + 1
+        apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = apart <= (sizes[later] + sizes[i]) * (100 - percent) // (100 + percent)
+        for j in later[near][np.argsort(apart[near], kind="stable")].tolist():
+            if parts[j] != parts[i] and alike(grams(i), grams(j), percent):
+                links.append((int(nodes[i]), int(nodes[j])))
+                parts[parts == parts[j]] = parts[i]
+    return links
+
+
+def _open_links(buckets: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Links between different components among the nodes that met the same smallest node."""
+    met = buckets.filter("node != first").select("first", "node").distinct()
+    labelled = stored(met.join(joined, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component")), "met")
+    several = labelled.groupBy("first").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+    several = several.filter("a != b").select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    rows = labelled.join(several, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
+    keys = ["first", "i", "j"]
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows arrive in order of their group; a group is complete when the next begins."""
         held: list[pa.RecordBatch] = []
+        key = None
 
-        def pairs(groups: pa.Table) -> pa.RecordBatch:
-            keys = np.stack([groups.column(c).to_numpy() for c in ("signature", "i", "j")])
-            starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])).tolist()
-            made = [pairs_of(groups.slice(a, b - a)) for a, b in zip(starts, [*starts[1:], groups.num_rows]) if b - a > 1]
-            a, b = (np.concatenate([np.zeros(0, np.int64), *(m[k] for m in made)]) for k in (0, 1))
-            rows = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1])], ["a", "b"])
+        def links() -> Iterator[pa.RecordBatch]:
+            found = _joining_links(pa.Table.from_batches(held), percent) if held else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
         for part in parts:
-            held.append(part)
-            table = pa.Table.from_batches(held).combine_chunks()
-            last = [table.column(c)[-1].as_py() for c in ("signature", "i", "j")]
-            same = pc.and_(pc.equal(table.column("signature"), last[0]), pc.and_(pc.equal(table.column("i"), last[1]), pc.equal(table.column("j"), last[2])))
-            whole = table.filter(pc.invert(same))
-            if whole.num_rows:
-                yield pairs(whole)
-            held = table.filter(same).to_batches()
-        if held:
-            yield pairs(pa.Table.from_batches(held))
-
-    keys = ["signature", "i", "j"]
-    ready = members.join(labels, "node").repartition(*keys).sortWithinPartitions(*keys)
-    return map_arrow(ready, run, "a long, b long").distinct()
+            columns = np.stack([part.column(c).to_numpy().astype(np.int64) for c in keys])
+            starts = np.flatnonzero(np.concatenate([[True], (columns[:, 1:] != columns[:, :-1]).any(axis=0)])).tolist()
+            for start, stop in zip(starts, [*starts[1:], part.num_rows]):
+                if (now := tuple(columns[:, start].tolist())) != key:
+                    yield from links()
+                    held, key = [], now
+                held.append(part.slice(start, stop - start))
+        yield from links()
+
+    ready = rows.join(sets, "node").repartition(*keys).sortWithinPartitions(*keys)
+    return map_arrow(ready, run, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -248,9 +254,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     pairs = buckets.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_similar(pairs, sets, percent), "similar")
     joined = components(links)
-    more = stored(_open_pairs(buckets, sets, joined, percent), "open-pairs")
-    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_similar(more, sets, percent))
-    joined = components(links)
-    grouped = nodes.join(joined, "node", "left").withColumn("root", F.coalesce("component", "node"))
-    first = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
-    return grouped.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+    more = _open_links(buckets, sets, joined, percent)
+    joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    # One row per node first, so that copies in large numbers meet only one small row.
+    owners = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(joined, "node", "left")
+    owners = stored(owners.withColumn("component", F.coalesce("component", "node")), "owners")
+    first = owners.groupBy("component").agg(F.min("doc_id").alias("first"))
+    named = stored(owners.join(first, "component").select("node", "first"), "named")
+    return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
