@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplinks.llm import batches, jaccard, line_store, maxscore, mixing, ordinal, packing, repetition, token_counts, token_files
+from snaplinks.llm import backoff, batches, jaccard, line_store, maxscore, mixing, ordinal, packing, repetition, token_counts, token_files
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -76,3 +76,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors with the highest inner product for every twentieth vector id."""
     vectors = read(spark, root, "embeddings")
     return maxscore.top_products(vectors.filter("vec_id % 20 = 0"), vectors)
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log probability of each document's words, given the pairs of all documents."""
+    return backoff.score_documents(read(spark, root, "documents"))
