@@ -65,7 +65,7 @@ def map_documents(
     return map_arrow(texts, run, f"doc_id long, {schema}")
 
 
-def batch_slices(rows: pa.RecordBatch, size: int = 12 << 20) -> Iterator[pa.RecordBatch]:
+def batch_slices(rows: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Runs of (id, text) rows with about ``size`` bytes of text in all, one row at least."""
     ends = np.cumsum(pc.binary_length(rows.column(1)).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0

@@ -24,13 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplinks.llm.batches import distinct_words, id_and_text, map_arrow, mix, stored, text_slices, window_hashes, word_hashes
+from snaplinks.llm.batches import batch_slices, distinct_words, id_and_text, map_arrow, mix, stored, text_slices, window_hashes, word_hashes
 from snaplinks.llm.components import components
 
 SKETCH_BITS = 4096
 # Nodes that are compared with each other in one task; larger groups are cut into blocks,
 # and every two blocks meet.
 BLOCK = 1024
+# Nodes whose signatures a task remembers to have sent, so that copies are sent once.
+SEEN = 100_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -103,9 +105,14 @@ def node_of(grams: np.ndarray) -> int | None:
     return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
+def slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bound what a task holds."""
+    return (rows for part in parts for rows in batch_slices(part, 4 << 20))
+
+
 def _nodes(texts: DataFrame, n: int) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             sets = [(len(grams), node_of(grams)) for grams in ngram_sets(part.column(1), n)]
             sizes, nodes = zip(*sets) if sets else ((), ())
             yield pa.RecordBatch.from_arrays(
@@ -119,9 +126,11 @@ def _buckets(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Signatures that several different sets share, with each set and the smallest."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = Signatures(percent)
-        for part in parts:
-            found, owners, seen = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], set()
+        signatures, seen = Signatures(percent), set()
+        for part in slices(parts):
+            if len(seen) > SEEN:
+                seen.clear()
+            found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for grams in ngram_sets(part.column(1), n):
                 node = node_of(grams)
                 if node is not None and node not in seen:
@@ -140,7 +149,7 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """The n-grams and sketch of each wanted node, read from one document of each."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             sets = list(ngram_sets(part.column(1), n))
             yield pa.RecordBatch.from_arrays(
                 [

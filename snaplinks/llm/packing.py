@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from snaplinks.llm.batches import id_and_text, map_arrow
+from snaplinks.llm.batches import batch_slices, id_and_text, map_arrow
 from snaplinks.llm.vocabulary import encoder, read_tokenizer
 
 SENTENCE_PENALTY = 4
@@ -137,7 +137,6 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
     partition, whose last sequence may be short; nothing is shuffled.
     """
     definition = read_tokenizer(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
@@ -153,10 +152,11 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
                 yield pa.RecordBatch.from_arrays([*arrays, ids], schema=PIECES)
 
         for part in parts:
-            for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1))):
-                packer.add(doc_id, np.frombuffer(ids + end, "<u4"))
-                if packer.held >= PLANNED:
-                    yield from packed(False)
+            for rows in batch_slices(part):
+                for doc_id, ids in zip(rows.column(0).to_pylist(), encode(rows.column(1), end_id)):
+                    packer.add(doc_id, ids)
+                    if packer.held >= PLANNED:
+                        yield from packed(False)
         yield from packed(True)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"

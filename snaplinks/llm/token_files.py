@@ -25,7 +25,7 @@ from snaplinks.llm.vocabulary import encoder, read_tokenizer
 
 MARK = 0x31444954_4B4E5253
 # Bytes of text in a block, about.
-BLOCK = 4 << 20
+BLOCK = 8 << 20
 NULL_ID = np.iinfo(np.int64).min
 
 # By control byte, the lengths of its four values.
@@ -90,14 +90,13 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 1, tokenizer:
     ``end_id``; a null or empty text is only that.
     """
     definition = read_tokenizer(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
         for part in parts:
             for rows in batch_slices(part, BLOCK):
-                ids = [np.frombuffer(found + end, "<u4") for found in encode(rows.column(1))]
-                yield pa.RecordBatch.from_arrays([pa.array([block(rows.column(0).to_pylist(), ids)], pa.binary())], ["block"])
+                made = block(rows.column(0).to_pylist(), encode(rows.column(1), end_id))
+                yield pa.RecordBatch.from_arrays([pa.array([made], pa.binary())], ["block"])
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # The text writer stores the bytes as they are and adds one line feed to each row.

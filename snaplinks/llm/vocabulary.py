@@ -47,8 +47,8 @@ def ignores_space(tokenizer) -> bool:
 PLAIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u024f]+")
 
 
-# ASCII letters, then marks: two pieces at most.
-SIMPLE = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+# Latin letters, then marks: two pieces at most.
+SIMPLE = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
 
 
 def byte_characters() -> dict[int, str]:
@@ -71,7 +71,7 @@ class PieceSplitter:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.added = [t["content"] for t in spec["added_tokens"]]
-        self.characters = byte_characters()
+        self.characters = byte_characters() | {32: " "}
         self.pattern = None
         steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         rules = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
@@ -83,24 +83,24 @@ class PieceSplitter:
 
     def pieces(self, word: bytes) -> list[bytes] | tuple[bytes, ...] | None:
         """The word's pieces in lower case; None if the tokenizer itself must split it."""
-        if self.simple and (match := SIMPLE.fullmatch(word)):
-            letters, marks = match.groups()
-            return (letters.lower(), marks) if marks else (letters.lower(),)
         text = word.decode("utf-8", "replace")
+        if self.simple and (match := SIMPLE.fullmatch(text)):
+            letters, marks = match.groups()
+            return (letters.lower().encode(), marks.encode()) if marks else (letters.lower().encode(),)
         if self.pattern is None or not PLAIN.fullmatch(text) or any(a in text for a in self.added):
             return None
         return [piece.encode() for piece in self.pattern.findall(text.lower())]
 
-    def shown(self, piece: bytes) -> str:
-        """A piece in the characters that stand for its bytes in the vocabulary."""
-        return piece.decode() if piece.isascii() else piece.decode("latin-1").translate(self.characters)
+    def shown(self, pieces: bytes) -> str:
+        """Pieces, with blanks between them, in the characters that the vocabulary has for their bytes."""
+        return pieces.decode("latin-1").translate(self.characters)
 
 
 class Encoder:
     """Texts to token ids, as the tokenizers library gives them without added tokens.
 
     Where white space only separates words, a text is the concatenation of its words, and
-    each distinct piece of a word is encoded once per worker.  Ids are little-endian
+    each distinct piece of a word is encoded once.  Ids are little-endian
     unsigned 32-bit integers.
     """
 
@@ -125,7 +125,8 @@ class Encoder:
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         """Token ids of pieces, which are encoded together; a piece ends at a marked token."""
-        found = self.merger.encode_batch_fast([" ".join(map(self.splitter.shown, pieces))], add_special_tokens=False)[0]
+        text = self.splitter.shown(b" ".join(pieces))
+        found = self.merger.encode_batch_fast([text], add_special_tokens=False)[0]
         ids = np.array(found.ids, "<u4")
         ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
         data = ids.tobytes()
@@ -153,10 +154,10 @@ class Encoder:
             known[word] = known[found[0]] if len(found) == 1 else b"".join([known[piece] for piece in found])
         return known
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The token ids of each text of a binary array."""
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """The token ids of each text of a binary array, followed by ``end_id``."""
         if not self.by_word:
-            return self._encode(texts.to_pylist())
+            return [np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)) for ids in self._encode(texts.to_pylist())]
         encoded = []
         for part in text_slices(texts):
             words, places, offsets = distinct_words(part)
@@ -164,8 +165,15 @@ class Encoder:
             if None in found:
                 known = self._learn([word for word, ids in zip(words, found) if ids is None])
                 found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
-            bounds = offsets.tolist()
-            encoded += [b"".join([found[i] for i in places[a:b].tolist()]) for a, b in zip(bounds, bounds[1:])]
+            sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+            # The texts' ids: each word's run is copied from the distinct words' ids.
+            source, each = np.cumsum(sizes, dtype=np.int32) - sizes, sizes[places]
+            ends = np.cumsum(each, dtype=np.int32)
+            source = np.repeat(source[places] - (ends - each), each) + np.arange(each.sum(), dtype=np.int32)
+            bounds = np.concatenate([[0], ends])[offsets]
+            ids = np.insert(np.frombuffer(b"".join(found), "<u4")[source], bounds[1:], end_id)
+            bounds = (bounds + np.arange(len(bounds))).tolist()
+            encoded += [ids[a:b] for a, b in zip(bounds, bounds[1:])]
         return encoded
 
 
