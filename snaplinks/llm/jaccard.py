@@ -16,7 +16,7 @@ the sets themselves.  Only links that join two components are returned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,8 +63,8 @@ class Signatures:
     def __init__(self, percent: int):
         self.percent = percent
         self.edges = [1]  # first size of each band
-        while self.edges[-1] < 1 << 40:
-            self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * (100 / percent) ** 3)))
+        while self.edges[-1] < 1 << 40:  # a similar set lies in the same band or a neighbour
+            self.edges.append(int(self.edges[-1] * max(1.25, 100 / percent)) + 1)
 
     def differences(self, total: int) -> int:
         """Most elements that two sets of ``total`` elements in all may not share."""
@@ -173,6 +173,24 @@ def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
+def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches do not rule out the similarity."""
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            apart = np.bitwise_count(_sketches(part.column("x")) ^ _sketches(part.column("y"))).sum(axis=1, dtype=np.int64)
+            total = part.column("m").to_numpy() + part.column("n").to_numpy()
+            yield part.filter(pa.array(apart <= total * (100 - percent) // (100 + percent))).select(["a", "b"])
+
+    one = sets.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("size").alias("m"))
+    other = sets.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("size").alias("n"))
+    return map_arrow(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y", "m", "n"), run, "a long, b long")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
 
@@ -184,65 +202,85 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    rows = pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y")
-    return map_arrow(rows, run, "a long, b long")
+    near = stored(_within_reach(pairs, sets, percent), "near")
+    return map_arrow(near.join(one, "a").join(other, "b").select("a", "b", "x", "y"), run, "a long, b long")
 
 
-def _joining_links(group: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links of a group's nodes that join different components, one for each join.
+def _candidates(group: pa.Table, parts: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a group with later rows of other components within reach, nearest first.
 
-    With two different blocks i and j, only nodes of different blocks are compared.
+    With two different blocks i and j, only nodes of different blocks are compared.  The
+    caller may change ``parts``, the components, in between.
     """
-    nodes, parts, sizes, blocks = (group.column(c).to_numpy().copy() for c in ("node", "component", "size", "block"))
+    sizes, blocks = group.column("size").to_numpy(), group.column("block").to_numpy()
     cross = group.column("i")[0].as_py() != group.column("j")[0].as_py()
-    bits = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), -1)
-    sets, links = group.column("grams").combine_chunks(), []
-    sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
-    grams = lambda i: np.frombuffer(sets[i].as_buffer(), np.uint64)
-    for i in range(len(nodes) - 1):
+    bits = _sketches(group.column("sketch"))
+    for i in range(group.num_rows - 1):
         later = np.flatnonzero((parts[i + 1 :] != parts[i]) & ((blocks[i + 1 :] != blocks[i]) == cross)) + i + 1
         apart = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1, dtype=np.int64)
         near = apart <= (sizes[later] + sizes[i]) * (100 - percent) // (100 + percent)
-        for j in later[near][np.argsort(apart[near], kind="stable")].tolist():
-            if parts[j] != parts[i] and alike(grams(i), grams(j), percent):
+        if near.any():
+            yield i, later[near][np.argsort(apart[near], kind="stable")]
+
+
+def _undecided(group: pa.Table, percent: int) -> pa.Table:
+    """The rows of a group that are within reach of a row of another component."""
+    keep = np.zeros(group.num_rows, bool)
+    for i, near in _candidates(group, group.column("component").to_numpy(), percent):
+        keep[i] = keep[near] = True
+    return group.filter(pa.array(keep))
+
+
+def _joining_links(group: pa.Table, percent: int) -> pa.Table:
+    """Links of a group's nodes that join different components, one for each join."""
+    nodes, parts = group.column("node").to_numpy(), group.column("component").to_numpy().copy()
+    sets, links = group.column("grams").to_pylist(), []
+    for i, near in _candidates(group, parts, percent):
+        one = np.frombuffer(sets[i], np.uint64)
+        for j in near.tolist():
+            if parts[j] != parts[i] and alike(one, np.frombuffer(sets[j], np.uint64), percent):
                 links.append((int(nodes[i]), int(nodes[j])))
                 parts[parts == parts[j]] = parts[i]
-    return links
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _open_links(buckets: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Links between different components among the nodes that met the same smallest node."""
-    met = buckets.filter("node != first").select("first", "node").distinct()
-    labelled = stored(met.join(joined, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component")), "met")
-    several = labelled.groupBy("first").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-    several = several.filter("a != b").select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = labelled.join(several, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
-    keys = ["first", "i", "j"]
+def _by_group(rows: DataFrame, keys: list[str], of: Callable[[pa.Table, int], pa.Table], percent: int, schema: str) -> DataFrame:
+    """Apply ``of`` to the rows of each key; many small groups share a call of the worker."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive in order of their group; a group is complete when the next begins."""
         held: list[pa.RecordBatch] = []
         key = None
-
-        def links() -> Iterator[pa.RecordBatch]:
-            found = _joining_links(pa.Table.from_batches(held), percent) if held else []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
-
         for part in parts:
             columns = np.stack([part.column(c).to_numpy().astype(np.int64) for c in keys])
             starts = np.flatnonzero(np.concatenate([[True], (columns[:, 1:] != columns[:, :-1]).any(axis=0)])).tolist()
             for start, stop in zip(starts, [*starts[1:], part.num_rows]):
                 if (now := tuple(columns[:, start].tolist())) != key:
-                    yield from links()
+                    if held:
+                        yield from of(pa.Table.from_batches(held), percent).to_batches()
                     held, key = [], now
                 held.append(part.slice(start, stop - start))
-        yield from links()
+        if held:
+            yield from of(pa.Table.from_batches(held), percent).to_batches()
 
-    ready = rows.join(sets, "node").repartition(*keys).sortWithinPartitions(*keys)
-    return map_arrow(ready, run, "a long, b long")
+    return map_arrow(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
+def _open_links(buckets: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Links between different components among the nodes that met the same smallest node."""
+    met = buckets.filter("node != first").select("first", "node").distinct()
+    labelled = stored(met.join(joined, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component")), "met")
+    several = labelled.groupBy("first").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
+    several = several.filter("a != b").select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    rows = labelled.join(several, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
+    keys, columns = ["first", "i", "j"], ["first", "i", "j", "block", "node", "component", "size", "sketch"]
+    schema = "first long, i int, j int, block int, node long, component long, size long, sketch binary"
+    compared = rows.join(sets.drop("grams"), "node").select(*columns)
+    undecided = stored(_by_group(compared, keys, _undecided, percent, schema), "undecided")
+    whole = undecided.join(sets.select("node", "grams"), "node").select(*columns, "grams")
+    return _by_group(whole, keys, _joining_links, percent, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -14,7 +14,7 @@ import regex
 from snaplinks.llm.batches import distinct_words, text_slices
 
 # Words a worker remembers; at the limit it starts afresh, so memory stays bounded.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 700_000
 
 
 def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
