@@ -76,11 +76,21 @@ def natural_key(xpath, width: int = 20) -> Column:
     Paths are compared run by run: digit runs by numeric value, other runs as plain
     strings, and a path that is a run-wise prefix of another comes first.  Every
     non-digit run is closed by U+0001, which sorts below any path character, and every
-    digit run is left-padded with zeros to ``width`` digits.  Digit runs longer than
-    ``width`` digits (far beyond any sibling index) would not compare numerically.
+    digit run is left-padded with zeros to ``width`` digits.  A longer run is preceded by
+    a colon, which sorts above the digits, and by its length.
     """
     x = _col(xpath)
     pad = "0" * width
     k = F.regexp_replace(x, r"(\d+)", "\u0001" + pad + "$1")
     k = F.regexp_replace(k, "\u0001" + r"0*(\d{" + str(width) + r"})(?!\d)", "\u0001$1")
+
+    def padded(run: Column) -> Column:
+        digits = F.regexp_replace(run, r"^0+(?=\d)", "")
+        length = F.lpad(F.length(digits).cast("string"), 10, "0")
+        short = F.concat(F.lit("\u0001"), F.lpad(digits, width, "0"))
+        long = F.concat(F.lit("\u0001:"), length, digits)
+        return F.when(~run.rlike(r"^\d"), run).when(F.length(digits) <= width, short).otherwise(long)
+
+    runs = F.array_join(F.transform(F.regexp_extract_all(x, F.lit(r"(\d+|\D+)"), F.lit(1)), padded), "")
+    k = F.when(x.rlike(r"\d{" + str(width + 1) + "}"), runs).otherwise(k)
     return F.regexp_replace(k, r"(\D)$", "$1\u0001")

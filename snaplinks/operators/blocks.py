@@ -106,7 +106,7 @@ def cluster_new_blocks(classified: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.min("xpath").alias("sample_xpath"),
     )
-    per_block = per_block.withColumn("shape_key", F.sha2(F.array_join("shape", "|"), 256).substr(1, 12))
+    per_block = per_block.withColumn("shape_key", F.sha2(F.array_join("shape", "|"), 256))
     g = per_block.groupBy("group_lv1", "shape_key").agg(
         F.count(F.lit(1)).cast("long").alias("n_blocks"),
         F.count_distinct("url").cast("long").alias("n_urls"),

@@ -14,7 +14,7 @@ def validate_rules(rules: DataFrame) -> DataFrame:
     exact = g1 != ""
     rules = rules.withColumn("_n_same", F.sum(exact.cast("int")).over(Window.partitionBy("group_lv1")))
     n_same = F.col("_n_same")
-    blank = r"^\s|\s$"
+    blank = r"(?U)^\s|\s$"  # any Unicode white space
     steps = F.concat(F.split(g1, "/"), F.split(g2, "/"))
     skipped = F.array(*[F.lit(t) for t in SKIPPED_TAGS])
     names = F.transform(steps, lambda s: F.substring_index(s, "[", 1))

@@ -59,16 +59,15 @@ def _inline_fragment_match(facts: DataFrame, frags: list) -> DataFrame:
 
 
 def _joined_fragment_match(facts: DataFrame, frags: DataFrame) -> DataFrame:
-    # Large rule tables: theta join, then the largest matching rule per fact.
-    keyed = facts.withColumn("_fid", F.monotonically_increasing_id())
+    # Large rule tables: match each distinct path once, then join the winning rule by path.
     hits = (
-        keyed.select("_fid", "xpath")
+        facts.select("xpath").distinct()
         .join(broadcast_if_small(frags), F.instr(F.col("xpath"), F.col("fragment")) > 0)
-        .groupBy("_fid")
+        .groupBy("xpath")
         .agg(F.max(F.struct("rule_id", "class_name")).alias("h"))
     )
-    return keyed.join(hits, "_fid", "left").select(
-        *[c for c in facts.columns], F.col("h.rule_id").alias("sub_rule_id"), F.col("h.class_name").alias("sub_class")
+    return facts.join(hits, "xpath", "left").select(
+        *facts.columns, F.col("h.rule_id").alias("sub_rule_id"), F.col("h.class_name").alias("sub_class")
     )
 
 

@@ -16,7 +16,7 @@ def link_edges(classified: DataFrame, nodes: DataFrame) -> DataFrame:
     return e.join(nodes.select(F.col("url").alias("dst")).distinct(), "dst").select("src", "dst")
 
 
-def click_depth(edges: DataFrame, roots: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def click_depth(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Least number of edges from any root to each reachable node: (url, depth).
 
     Each round joins the newest frontier to the edges and keeps nodes not reached
@@ -27,7 +27,7 @@ def click_depth(edges: DataFrame, roots: DataFrame, max_rounds: int = 1000) -> D
     reached = materialize(roots.select("url").distinct().withColumn("depth", F.lit(0).cast("long")))
     frontier = reached
     d = 0
-    while d < max_rounds:
+    while True:
         d += 1
         nxt = (
             frontier.select(F.col("url").alias("src")).join(edges, "src")

@@ -107,7 +107,7 @@ def stream_refresh_links(spark: SparkSession, root: str, landing: str, store: Sn
         tabs = L.link_tables_from_pages(pages, attrs, rules, routes)
         outputs = {k: tabs[k] for k in ("links", "unmatched", "ignored", "errors")}
         outputs["captures"] = pages.select("snap_id", *SNAP, "captured_at")
-        store.load(outputs, pages.select(*SNAP), load_id=f"{batch_id:012d}")
+        store.load(outputs, pages.select(*SNAP))
 
     ST.run_batches(ST.read_stream(spark, landing), handle, checkpoint)
     return store

@@ -92,13 +92,14 @@ class SnapshotStore:
         cols = [c for c in (schema.fieldNames() if schema else out.columns)]
         return out.select(*cols)
 
-    def load(self, outputs: dict[str, DataFrame], snapshots: DataFrame, load_id: str | None = None) -> str:
+    def load(self, outputs: dict[str, DataFrame], snapshots: DataFrame) -> str:
         """Write every target's rows for the given snapshots, then commit them.
 
         ``snapshots`` lists the (url, insert_time) being loaded; a snapshot with no rows
-        in a target is still committed for it, so its older rows are hidden.
+        in a target is still committed for it, so its older rows are hidden.  Every attempt
+        gets its own load id, so rows of one that stopped halfway are never seen.
         """
-        load_id = load_id or f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+        load_id = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         keys = snapshots.select(*SNAP).distinct()
         manifests = []
@@ -106,7 +107,9 @@ class SnapshotStore:
 
         for target, df in outputs.items():
             rows = materialize(df.join(keys, SNAP, "left_semi").withColumn("load_id", F.lit(load_id)))
-            rows.write.mode("append").partitionBy("insert_time").parquet(self._rows_path(target))
+            # Rebalancing brings an hour's rows together, so that it gets few files.
+            hours = rows.hint("rebalance", "insert_time")
+            hours.write.mode("append").partitionBy("insert_time").parquet(self._rows_path(target))
             counts = rows.groupBy(*SNAP).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
             manifests.append(
                 keys.join(counts, SNAP, "left").select(

@@ -255,7 +255,7 @@ def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, ch
         c = classify(merge_facts(raw), rules)
         hrefs = c.where(F.col("datatype") == "href").select(*SNAP, F.col("value").alias("href"))
         out = link_changes(hrefs, keys).join(affected, SNAP, "left_semi")
-        changes.load({"changes": out}, affected, load_id=f"{batch_id:012d}")
+        changes.load({"changes": out}, affected)
         for d in (needed, nb, b):
             d.unpersist()
 
