@@ -34,20 +34,29 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6])[None, :] & 3).astyp
 
 def compress(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Control bytes and data bytes of unsigned 32-bit integers."""
-    extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    padded = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    padded[: len(values)] = extra
-    control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = values.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4)[None, :] <= extra[:, None]]
+    extra = np.zeros(-(-len(values) // 4) * 4, np.uint8)
+    for byte in (1, 2, 3):
+        extra[: len(values)] += values >= 1 << 8 * byte
+    control = extra[0::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
+    lengths = extra[: len(values)] + np.uint8(1)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    starts, data = ends - lengths, np.zeros(ends[-1] if len(ends) else 0, np.uint8)
+    data[starts] = values.astype(np.uint8)
+    for byte in (1, 2, 3):
+        longer = np.flatnonzero(lengths > byte)
+        data[starts[longer] + byte] = values[longer] >> np.uint32(8 * byte)
     return control, data
 
 
 def expand(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The integers that ``compress`` was given."""
     lengths = LENGTHS[control].reshape(-1)[:count]
-    values = np.zeros((count, 4), np.uint8)
-    values[np.arange(4)[None, :] < lengths[:, None]] = data
-    return values.view("<u4").reshape(-1)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    values = data[starts].astype("<u4")
+    for byte in (1, 2, 3):
+        longer = np.flatnonzero(lengths > byte)
+        values[longer] |= data[starts[longer] + byte].astype("<u4") << np.uint32(8 * byte)
+    return values
 
 
 def block(doc_ids: list[int | None], parts: list[np.ndarray]) -> bytes:
