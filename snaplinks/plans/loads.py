@@ -13,21 +13,29 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from snaplinks.operators import reports
 from snaplinks.operators.audit import audit_documents
+from snaplinks.operators.extract import extract_facts
+from snaplinks.operators.facts import FACT_COLUMNS, merge_facts, quarantine_checks
+from snaplinks.operators.facts import quarantine_facts as failed_facts
+from snaplinks.operators.menu import menu_links as menu_table
 from snaplinks.operators.menu import menu_rows
+from snaplinks.operators.pages import dedupe_snapshots as one_per_snapshot
 from snaplinks.operators.section import section_rows
 from snaplinks.operators.snapshots import load_status
 from snaplinks.plans import links as L
 from snaplinks.session import job_folder
 from snaplinks.sources import tables as T
-from snaplinks.sources.store import SnapshotStore
+from snaplinks.sources.store import SnapshotStore, of_snapshots, source_versions
 
 SNAP = ["url", "insert_time"]
 
 
 def _store(spark: SparkSession, job: str, root: str) -> SnapshotStore:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    address = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
     return SnapshotStore(spark, job_folder(spark, job, tag))
 
 
@@ -118,14 +126,99 @@ def export_links_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_json(spark: SparkSession, root: str) -> DataFrame:
-    """Each branch's pre-pivot rows per stored snapshot as one JSON document."""
-    c = L.stored_classified(spark, root)
-    menu = audit_documents(
-        menu_rows(c), "menu", ["insert_time", "xpath", "datatype", "value", "sub_class", "label", "key_gp2"], ["key_gp2", "xpath", "datatype"]
-    )
-    sec = audit_documents(
-        section_rows(c), "section",
-        ["insert_time", "xpath", "datatype", "value", "class_name", "group_lv2", "sub_url", "pivot_class", "pivot_group_lv2", "key_gp2"],
-        ["ord", "hord"],
-    )
-    return menu.unionByName(sec)
+    """Each branch's pre-pivot rows per stored snapshot as one JSON document, kept in a table."""
+
+    def make(new: DataFrame) -> dict[str, DataFrame]:
+        c = L.stored_classified(spark, root, new)
+        menu = audit_documents(
+            menu_rows(c), "menu", ["insert_time", "xpath", "datatype", "value", "sub_class", "label", "key_gp2"], ["key_gp2", "xpath", "datatype"]
+        )
+        sec = audit_documents(
+            section_rows(c), "section",
+            ["insert_time", "xpath", "datatype", "value", "class_name", "group_lv2", "sub_url", "pivot_class", "pivot_group_lv2", "key_gp2"],
+            ["ord", "hord"],
+        )
+        return {"audit": menu.unionByName(sec)}
+
+    store = _store(spark, "audit_table", root)
+    store.refresh(make, _fact_versions(spark, root), "audit")
+    return store.current("audit", _text_schema("url", "insert_time", "pivot_table", "detail"))
+
+
+def _text_schema(*names: str) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _fact_versions(spark: SparkSession, root: str) -> DataFrame:
+    return source_versions(T.page_facts(spark, root), T.class_rules(spark, root))
+
+
+def merge_late_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the table of current facts: a late write replaces the fact that it corrects."""
+    raw = T.page_facts(spark, root)
+    store = _store(spark, "current_facts", root)
+    store.refresh(lambda new: {"facts": merge_facts(of_snapshots(raw, new))}, source_versions(raw), "facts")
+    return store.current("facts", raw.select(*FACT_COLUMNS).schema)
+
+
+def quarantine_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Load facts that pass every check into a clean table, the others into quarantine.
+
+    Returns the quarantined rows, one for each failed check.
+    """
+    raw, attributes = T.page_facts(spark, root), T.tag_attributes(spark, root)
+
+    def make(new: DataFrame) -> dict[str, DataFrame]:
+        checked = quarantine_checks(of_snapshots(raw, new), attributes)
+        failed = checked.select(*FACT_COLUMNS, F.explode("reasons").alias("reason"))
+        return {"clean": checked.filter(F.size("reasons") == 0).drop("reasons"), "quarantine": failed}
+
+    _store(spark, "checked_facts", root).refresh(make, source_versions(raw, attributes), "clean")
+    return failed_facts(raw, attributes)
+
+
+def menu_links(spark: SparkSession, root: str) -> DataFrame:
+    """Load the menu items of every stored snapshot, each snapshot once."""
+    store = _store(spark, "menu_table", root)
+    store.refresh(lambda new: {"menu": menu_table(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "menu")
+    return store.current("menu", L.menu_links(spark, root).schema)
+
+
+def unmatched_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Log the section facts that no rule classifies, once per snapshot."""
+    store = _store(spark, "unmatched_log", root)
+    store.refresh(lambda new: {"unmatched": reports.unmatched_rows(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "unmatched")
+    return store.current("unmatched", _text_schema("url", "insert_time", "group_lv1", "group_lv2", "xpath"))
+
+
+def ignored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Log the section facts of ignored blocks, once per snapshot."""
+    store = _store(spark, "ignored_log", root)
+    store.refresh(lambda new: {"ignored": reports.ignored_rows(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "ignored")
+    return store.current("ignored", _text_schema("url", "insert_time", "group_lv1", "group_lv2", "xpath", "value"))
+
+
+def _capture_versions(captures: DataFrame, *config: DataFrame) -> DataFrame:
+    # A delivery id stands for its document, so that the documents need not be read.
+    return source_versions(captures.drop("html"), *config)
+
+
+def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a table of one usable document per page and hour."""
+    captures = T.page_snapshots(spark, root)
+    store = _store(spark, "documents", root)
+    store.refresh(lambda new: {"documents": one_per_snapshot(of_snapshots(captures, new))}, _capture_versions(captures), "documents")
+    return store.current("documents", one_per_snapshot(captures).schema)
+
+
+def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Log leaf paths whose tag has no configured attributes, once per captured snapshot."""
+    captures, attributes = T.page_snapshots(spark, root), T.tag_attributes(spark, root)
+
+    def make(new: DataFrame) -> dict[str, DataFrame]:
+        pages = one_per_snapshot(of_snapshots(captures, new), L.extraction_partitions(spark))
+        return {"errors": extract_facts(pages, attributes)[1]}
+
+    store = _store(spark, "extraction_errors", root)
+    store.refresh(make, _capture_versions(captures, attributes), "errors")
+    return store.current("errors", _text_schema("url", "insert_time", "xpath"))

@@ -101,7 +101,7 @@ def stream_refresh_links(spark: SparkSession, root: str, landing: str, store: Sn
                 F.col("old_at").isNull() | (F.struct("captured_at", "snap_id") > F.struct("old_at", "old_id"))
             ).select(*pages.columns)
             pages = newer
-        pages = pages.repartition(parts, *SNAP)
+        pages = pages.repartition(parts, *reversed(SNAP))
         if pages.limit(1).count() == 0:
             return
         tabs = L.link_tables_from_pages(pages, attrs, rules, routes)

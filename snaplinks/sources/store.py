@@ -12,16 +12,18 @@ Readers see, per snapshot and target, only the rows of the latest committed load
 A load that dies before its manifest row is invisible, a reload of a snapshot
 replaces its earlier rows at the moment its manifest row lands, and every other
 snapshot is untouched.  ``load_once`` skips snapshots already committed, so a rerun
-loads nothing twice.
+loads nothing twice; ``refresh`` loads again only snapshots whose source rows changed.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("n_rows", T.LongType()),
+    T.StructField("source", T.StringType()),
 ])
 
 
@@ -56,6 +59,33 @@ def read_partitioned(spark: SparkSession, path: str, partition_cols=("insert_tim
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def same_values(columns: dict[str, str]) -> Column:
+    """A join condition: the named pairs of columns are equal, null being equal to null."""
+    pairs = [F.col(a).eqNullSafe(F.col(b)) for a, b in columns.items()]
+    return functools.reduce(Column.__and__, pairs)
+
+
+def of_snapshots(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows of the listed (url, insert_time)."""
+    keys = snapshots.select(F.col("url").alias("_url"), F.col("insert_time").alias("_time")).distinct()
+    return rows.join(keys, same_values({"url": "_url", "insert_time": "_time"}), "left_semi")
+
+
+def source_versions(rows: DataFrame, *config: DataFrame) -> DataFrame:
+    """Each snapshot of some source rows with a digest of them and of the config tables.
+
+    The digest (column ``source``) ignores row order and changes with any value.
+    """
+
+    def digest(df: DataFrame) -> Column:
+        total = F.sum(F.shiftrightunsigned(F.xxhash64(*df.columns), 32))
+        return F.concat_ws("-", F.count(F.lit(1)), total).alias("source")
+
+    settings = "/".join(c.agg(digest(c)).first()["source"] for c in config)
+    versions = rows.groupBy(*SNAP).agg(digest(rows))
+    return versions.withColumn("source", F.concat_ws("/", "source", F.lit(settings)))
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -76,19 +106,25 @@ class SnapshotStore:
     def committed(self, target: str) -> DataFrame:
         """The latest committed load per snapshot of one target."""
         m = self.manifest().where(F.col("target") == target)
-        return m.groupBy(*SNAP).agg(F.max(F.struct("loaded_at", "load_id")).alias("m")).select(
-            *SNAP, F.col("m.load_id").alias("load_id")
+        return m.groupBy(*SNAP).agg(F.max(F.struct("loaded_at", "load_id", "source")).alias("m")).select(
+            *SNAP, F.col("m.load_id").alias("load_id"), F.col("m.source").alias("source")
         )
 
     def current(self, target: str, schema: T.StructType | None = None) -> DataFrame:
-        """Visible rows of a target: those of each snapshot's latest committed load."""
+        """Visible rows of a target: those of each snapshot's latest committed load.
+
+        An empty insert_time reads back as null, as folder names cannot tell the two apart.
+        """
         p = self._rows_path(target)
         if not _exists(self.spark, p):
             if schema is None:
                 raise FileNotFoundError(p)
             return self.spark.createDataFrame([], schema)
         rows = read_partitioned(self.spark, p)
-        out = rows.join(self.committed(target), [*SNAP, "load_id"], "left_semi").drop("load_id")
+        latest = self.committed(target).select(
+            F.col("url").alias("_url"), F.nullif("insert_time", F.lit("")).alias("_time"), F.col("load_id").alias("_load")
+        )
+        out = rows.join(latest, same_values({"url": "_url", "insert_time": "_time", "load_id": "_load"}), "left_semi").drop("load_id")
         cols = [c for c in (schema.fieldNames() if schema else out.columns)]
         return out.select(*cols)
 
@@ -97,24 +133,28 @@ class SnapshotStore:
 
         ``snapshots`` lists the (url, insert_time) being loaded; a snapshot with no rows
         in a target is still committed for it, so its older rows are hidden.  Every attempt
-        gets its own load id, so rows of one that stopped halfway are never seen.
+        gets its own load id, so rows of one that stopped halfway are never seen.  A column
+        ``source`` of the snapshots is kept with the commit.
         """
         load_id = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        keys = snapshots.select(*SNAP).distinct()
+        source = F.col("source") if "source" in snapshots.columns else F.lit(None).cast("string")
+        keys = snapshots.select(*SNAP, source.alias("source"), F.lit(0).cast("long").alias("n")).distinct()
         manifests = []
         from snaplinks.session import materialize
 
         for target, df in outputs.items():
-            rows = materialize(df.join(keys, SNAP, "left_semi").withColumn("load_id", F.lit(load_id)))
+            rows = materialize(of_snapshots(df, keys).withColumn("load_id", F.lit(load_id)))
             # Rebalancing brings an hour's rows together, so that it gets few files.
             hours = rows.hint("rebalance", "insert_time")
             hours.write.mode("append").partitionBy("insert_time").parquet(self._rows_path(target))
-            counts = rows.groupBy(*SNAP).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+            counts = rows.groupBy(*SNAP).agg(F.max(F.lit(None).cast("string")).alias("source"), F.count(F.lit(1)).alias("n"))
+            # Counting by union keeps snapshots without rows and those with a null key.
+            totals = keys.unionByName(counts).groupBy(*SNAP).agg(F.sum("n").alias("n_rows"), F.max("source").alias("source"))
             manifests.append(
-                keys.join(counts, SNAP, "left").select(
+                totals.select(
                     *SNAP, F.lit(target).alias("target"), F.lit(load_id).alias("load_id"),
-                    F.lit(now).cast("timestamp").alias("loaded_at"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.lit(now).cast("timestamp").alias("loaded_at"), "n_rows", "source",
                 )
             )
         m = manifests[0]
@@ -131,6 +171,20 @@ class SnapshotStore:
             return None
         return self.load(outputs, new)
 
+    def refresh(self, make: Callable[[DataFrame], dict[str, DataFrame]], versions: DataFrame, guard_target: str) -> None:
+        """Load the snapshots that are new or whose source rows changed since their last load.
+
+        versions: url, insert_time and source (see ``source_versions``).  ``make`` gets the
+        snapshots to load and returns the outputs; without any it is not called.
+        """
+        from snaplinks.session import materialize
+
+        done = self.committed(guard_target).select(F.col("url").alias("_url"), F.col("insert_time").alias("_time"), F.col("source").alias("_source"))
+        same = same_values({"url": "_url", "insert_time": "_time", "source": "_source"})
+        new = materialize(versions.join(done, same, "left_anti"))
+        if not new.isEmpty():
+            self.load(make(new), new)
+
     def counts(self) -> DataFrame:
         """Rows stored per snapshot and target, from each snapshot's latest committed load."""
         m = self.manifest()
