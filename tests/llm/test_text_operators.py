@@ -102,23 +102,39 @@ def test_line_store_follows_additions_and_deletions(spark, docs, empty):
     assert line_store.drop_shared_lines(empty).count() == 0
 
 
-def test_pair_scores_equal_a_plain_model(docs, empty):
-    got = by_id(backoff.score_documents(docs))
-    words = {i: (t or "").encode().split() for i, t in ROWS}
+def plain_scores(rows):
+    words = {i: (t or "").encode().split() for i, t in rows}
     single = Counter(w for ws in words.values() for w in ws)
     pairs, total = Counter(p for ws in words.values() for p in zip(ws, ws[1:])), sum(map(len, words.values()))
     for i, ws in words.items():
-        assert got[i].n_words == len(ws)
         if not ws:
-            assert got[i].log_score is None
+            yield i, 0, None
             continue
         score = math.log(single[ws[0]] / total)
         for a, b in zip(ws, ws[1:]):
             score += math.log(pairs[a, b] / single[a]) if pairs[a, b] > 1 else math.log(0.4 * single[b] / total)
-        assert got[i].log_score == pytest.approx(score / len(ws))
+        yield i, len(ws), pytest.approx(score / len(ws))
+
+
+def test_pair_scores_equal_a_plain_model(docs, empty):
+    got = by_id(backoff.score_documents(docs))
+    for i, n, score in plain_scores(ROWS):
+        assert (got[i].n_words, got[i].log_score) == (n, score)
     assert backoff.score_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("vocabulary", [0, 20, 900])
+def test_rare_words_keep_their_own_counts(spark, vocabulary):
+    rng = np.random.default_rng(5)
+    # Made-up words, a few of them frequent and most of them rare, in phrases that recur.
+    phrases = [" ".join(f"w{int(w)}" for w in 3000 * rng.random(4) ** 3) for _ in range(1500)]
+    rows = [(i, " ".join(rng.choice(phrases, 40))) for i in range(120)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = by_id(backoff.score_documents(texts, backoff.BackoffParams(vocabulary=vocabulary)))
+    for i, n, score in plain_scores(rows):
+        assert (got[i].n_words, got[i].log_score) == (n, score)
+
+
 def grams(text, n):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
