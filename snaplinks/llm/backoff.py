@@ -28,6 +28,8 @@ from snaplinks.llm.batches import batch_slices, distinct_words, id_and_text, map
 
 # Pairs of so many most frequent words are counted in a table of their own.
 FREQUENT = 512
+# A task's pairs are counted in memory, so there are as many tasks as keep them near this number.
+TASK_PAIRS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ def score_documents(docs: DataFrame, params: BackoffParams = BackoffParams()) ->
     texts = id_and_text(docs)
     words, rare = count_words(texts, params)
     frequent = count_frequent_pairs(texts, words)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), words.total // TASK_PAIRS)
     counts, total, least = words.counts, words.total, params.least
     # Stands before the first word of a text.
     start = len(counts)
@@ -167,18 +169,20 @@ def score_documents(docs: DataFrame, params: BackoffParams = BackoffParams()) ->
                 place = np.concatenate([np.arange(len(keys)), again])
                 order = np.argsort(task, kind="stable")
                 bounds = np.searchsorted(task[order], np.arange(tasks + 1)).tolist()
-                cut = [place[order[a:b]] for a, b in zip(bounds, bounds[1:])]
+                # The first row carries the documents themselves, so it is there even without pairs.
+                used = [t for t in range(tasks) if t == 0 or bounds[t] < bounds[t + 1]]
+                cut = [place[order[bounds[t] : bounds[t + 1]]] for t in used]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(range(tasks), pa.int32()),
-                        pa.array([batch] * tasks, pa.int64()),
+                        pa.array(used, pa.int32()),
+                        pa.array([batch] * len(used), pa.int64()),
                         pa.array([np.diff(before[c], prepend=0).tobytes() for c in cut], pa.binary()),
                         pa.array([word[c].tobytes() for c in cut], pa.binary()),
                         pa.array([owners[c].astype(np.uint32).tobytes() for c in cut], pa.binary()),
                         pa.array([times[c].astype(np.uint32).tobytes() for c in cut], pa.binary()),
-                        pa.array([rows.column(0).to_pylist(), *[None] * (tasks - 1)], pa.list_(pa.int64())),
-                        pa.array([n.tolist(), *[None] * (tasks - 1)], pa.list_(pa.int64())),
-                        pa.array([np.bincount(owner, here, len(n)).tobytes(), *[b""] * (tasks - 1)], pa.binary()),
+                        pa.array([rows.column(0).to_pylist(), *[None] * (len(used) - 1)], pa.list_(pa.int64())),
+                        pa.array([n.tolist(), *[None] * (len(used) - 1)], pa.list_(pa.int64())),
+                        pa.array([np.bincount(owner, here, len(n)).tobytes(), *[b""] * (len(used) - 1)], pa.binary()),
                     ],
                     ["task", "batch", "befores", "words", "owners", "times", "doc_ids", "n_words", "sums"],
                 )
