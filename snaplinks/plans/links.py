@@ -22,6 +22,7 @@ from snaplinks.operators.routes import route_expr
 from snaplinks.operators.section import section_links as _section_links
 from snaplinks.session import materialize
 from snaplinks.sources import tables as T
+from snaplinks.sources.store import of_snapshots
 
 SNAP = ["url", "insert_time"]
 LINK_COLUMNS = ("url", "insert_time", "page_type", "branch", "pivot_class", "group_lv2", "key_gp2", "href", "text")
@@ -40,7 +41,7 @@ def stored_classified(
     if hours is not None:
         raw = raw.where((F.col("insert_time") >= F.lit(hours[0])) & (F.col("insert_time") <= F.lit(hours[1])))
     if snapshots is not None:
-        raw = raw.join(snapshots.select(*SNAP).distinct(), SNAP, "left_semi")
+        raw = of_snapshots(raw, snapshots)
     # Merge first: repeated writes of a fact collapse on the map side, so even a
     # fact written a million times never lands whole in one task; the merged facts
     # (a few thousand per snapshot) are then partitioned by snapshot once.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from snaplinks.functions.urls import hour_start
 from snaplinks.operators import reports
 from snaplinks.operators.audit import audit_documents
 from snaplinks.operators.extract import extract_facts
@@ -91,17 +92,21 @@ def backfill_links(spark: SparkSession, root: str, slice_hours: int = 720) -> Da
 
     Slices are consecutive ranges of ``slice_hours`` capture hours.  Each slice is
     loaded once (snapshots already committed are skipped), so a stopped backfill
-    resumes with the first unfinished slice.  The slice loop runs on the driver over
-    slice boundaries only; all work inside a slice is a Spark job.
+    resumes with the first unfinished slice.  Snapshots whose insert_time is no real hour
+    form a slice of their own.  The slice loop runs on the driver over slice boundaries
+    only; all work inside a slice is a Spark job.
     """
     store = _store(spark, "backfill_link_store", root)
     keys = T.page_facts(spark, root).select(*SNAP).distinct()
-    hour = F.unix_seconds(F.to_timestamp(F.concat("insert_time", F.lit("+0000")), "yyyyMMddHHmmZ")) / 3600
+    hour = F.unix_seconds(hour_start("insert_time")) / 3600
     keyed = keys.withColumn("slice", F.floor(hour / slice_hours).cast("long"))
     bounds = keyed.groupBy("slice").agg(F.min("insert_time").alias("lo"), F.max("insert_time").alias("hi"))
     for b in bounds.orderBy("slice").collect():
-        part = keyed.where(F.col("slice") == b["slice"]).select(*SNAP)
-        outputs = _stored_outputs(spark, root, hours=(b["lo"], b["hi"]))
+        part = keyed.where(F.col("slice").eqNullSafe(F.lit(b["slice"]))).select(*SNAP)
+        if b["slice"] is None:
+            outputs = _stored_outputs(spark, root, part)
+        else:
+            outputs = _stored_outputs(spark, root, hours=(b["lo"], b["hi"]))
         store.load_once(outputs, part, guard_target="links")
     return store.current("links").select(*L.LINK_COLUMNS)
 

@@ -35,6 +35,20 @@ def test_backfill_is_resumable(spark, sf001):
     assert again == a
 
 
+def test_backfill_loads_snapshots_without_a_real_hour(spark, sf001, tmp_path):
+    root = str(tmp_path)
+    for table in ("class_rules", "page_routes"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    facts = spark.read.parquet(f"{sf001}/page_facts.parquet")
+    times = [r.insert_time for r in L.stored_links(spark, sf001).select("insert_time").distinct().orderBy("insert_time").limit(3).collect()]
+    # Made up for the test: one hour on 30 February, and one missing.
+    hour = F.when(F.col("insert_time") == times[0], "202602301200").when(F.col("insert_time") != times[1], F.col("insert_time"))
+    facts.filter(F.col("insert_time").isin(times)).withColumn("insert_time", hour).write.parquet(f"{root}/page_facts.parquet")
+    got = loads.backfill_links(spark, root).collect()
+    assert {r.insert_time for r in got} == {"202602301200", None, times[2]}
+    assert sorted(map(repr, got)) == sorted(map(repr, L.stored_links(spark, root).collect()))
+
+
 def test_audit_documents_round_trip(spark, sf001):
     docs = loads.audit_json(spark, sf001)
     row = docs.where(F.col("pivot_table") == "menu").first()
