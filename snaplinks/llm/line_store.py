@@ -103,21 +103,21 @@ class LineStore:
         now = self.repeated().select("shard", "key", F.lit(1).alias("change"), "tail")
         if before is not None:
             both = now.unionByName(before.withColumn("change", F.lit(-1)))
-            now = both.groupBy("shard", "key", "tail").agg(F.sum("change").alias("change")).filter("change != 0")
+            now = both.groupBy("shard", "key", "tail").agg(F.sum("change").alias("change"))
         changes = now.select("shard", "key", F.col("change").cast("int").alias("change"))
         version = self.version + 1
 
         def updated(key: tuple, old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
             keys = new["key"].to_numpy(np.int64).view(np.uint64)
             added, gone = keys[new["change"] > 0], keys[new["change"] < 0]
-            if len(old):
-                held = CuckooFilter.from_bytes(old["filter"].iloc[0])
+            held = CuckooFilter.from_bytes(old["filter"].iloc[0]) if len(old) else None
+            if held:
                 for k in gone.tolist():
                     held.delete(k)
-                full = not all(map(held.insert, added.tolist()))
-            else:
-                held, full = CuckooFilter.of(added), False
-            return pd.DataFrame({"version": [-version if full else version], "shard": [key[0]], "filter": [held.to_bytes()]})
+            # A filter that is too full for the added keys is made anew, larger, from all repeated keys.
+            if not held or not all(map(held.insert, added.tolist())):
+                held = CuckooFilter.of(keys[new["change"] >= 0])
+            return pd.DataFrame({"version": [version], "shard": [key[0]], "filter": [held.to_bytes()]})
 
         old = self.spark.read.schema(FILTERS).parquet(self._filters(self.version))
         made = old.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(updated, FILTERS)
@@ -133,10 +133,10 @@ class LineStore:
         self._change(docs, -1)
 
     def _known(self) -> dict[int, bytes] | None:
-        """The filters by shard, or None if they are too large for every task or one is full."""
+        """The filters by shard, or None if they are too large for every task."""
         made = self.spark.read.schema(FILTERS).parquet(self._filters(self.version))
-        size, full = made.agg(F.sum(F.octet_length("filter")), F.min("version")).first()
-        if size is not None and (size > FILTER_BYTES or full < 0):
+        size = made.agg(F.sum(F.octet_length("filter"))).first()[0]
+        if size is not None and size > FILTER_BYTES:
             return None
         return {r.shard: bytes(r.filter) for r in made.collect()}
 

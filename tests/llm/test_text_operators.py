@@ -102,6 +102,20 @@ def test_line_store_follows_additions_and_deletions(spark, docs, empty):
     assert line_store.drop_shared_lines(empty).count() == 0
 
 
+def test_line_store_finds_all_lines_after_a_filter_overflows(spark):
+    # Made-up documents; the second load repeats far more lines than the first filter has room for.
+    loads = [
+        [(i, "\n".join(f"{name} line number {n} of many" for n in range(count))) for i in range(first, first + 3)]
+        for first, name, count in ((1, "early", 5), (4, "later", 300), (7, "last", 1))
+    ]
+    store = line_store.LineStore(spark, batches.new_folder(spark, "test-overflow"), shards=1)
+    for rows in loads:
+        store.add(spark.createDataFrame(rows, "doc_id long, text string"))
+    rows = sum(loads, [])
+    got = store.clean(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == cleaned(rows, rows)
+
+
 def plain_scores(rows):
     words = {i: (t or "").encode().split() for i, t in rows}
     single = Counter(w for ws in words.values() for w in ws)
