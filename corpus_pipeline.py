@@ -41,9 +41,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.lit(1.0).alias("quality"))
-    copies = mixing.mix_sources(sizes).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    """Documents as often as the mix of sources takes them, good ones preferred."""
+    copies = mixing.mix_sources(queries.weighted_sizes(spark, sf_dir, docs)).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
     copies = copies.filter("_copies > 0").withColumnRenamed("doc_id", "_id")
     joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

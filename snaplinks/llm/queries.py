@@ -24,15 +24,20 @@ def check_repetition(spark: SparkSession, root: str) -> DataFrame:
     return repetition.quality_rules(read(spark, root, "documents"))
 
 
-def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of all sources at weights 3, 1, 2 takes.
+def weighted_sizes(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Source, size in words and quality weight of each document, to choose documents by.
 
-    A document graded good counts double when documents are chosen, a bad one half.
+    A document graded good counts double, a bad one half.
     """
     graded = read(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("grade"))
     quality = F.when(F.col("grade") == 1, 2.0).when(F.col("grade") == 0, 0.5).otherwise(1.0)
-    sizes = read(spark, root, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix_sources(sizes.join(graded, "doc_id", "left").withColumn("quality", quality))
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return sizes.join(graded, "doc_id", "left").withColumn("quality", quality)
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources at weights 3, 1, 2 takes."""
+    mixed = mixing.mix_sources(weighted_sizes(spark, root, read(spark, root, "documents")))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snaplinks.llm import backoff, batches, jaccard, line_store, maxscore, mixing, ordinal, packing, repetition, token_counts, token_files
+import corpus_pipeline
+from snaplinks.llm import backoff, batches, jaccard, line_store, maxscore, mixing, ordinal, packing, queries, repetition, token_counts, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, shard int, component string"
 LINE = "This line of text stands in many documents."
@@ -289,3 +290,15 @@ def test_mix_reaches_targets_and_repeats_itself(spark, empty):
     assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] + 1 for s in size)
     nothing = empty.select("doc_id", "source", F.lit(1).alias("size"), F.lit(1.0).alias("quality"))
     assert mixing.mix_sources(nothing).count() == 0
+
+
+def test_pipeline_prefers_good_documents_in_the_mix(spark, tmp_path):
+    # Made-up documents of equal size; every second one is graded good, the others bad.
+    rows = [(i, f"s{i % 3}", "some words of text") for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    texts.selectExpr("doc_id", "cast(doc_id div 3 % 2 as int) quality").write.parquet(f"{tmp_path}/labels.parquet")
+    chosen = Counter(r.doc_id for r in corpus_pipeline.mix_by_weight(spark, texts, str(tmp_path)).collect())
+    taken = {r.doc_id: r.taken // r.size for r in queries.mix_documents(spark, str(tmp_path)).collect() if r.taken}
+    assert chosen == taken
+    assert len([i for i in chosen if i // 3 % 2]) > len([i for i in chosen if not i // 3 % 2])
