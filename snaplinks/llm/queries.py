@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplinks.llm import backoff, batches, jaccard, line_store, maxscore, mixing, ordinal, packing, repetition, token_counts, token_files
+from snaplinks.llm import (
+    alignment, backoff, batches, digest_index, jaccard, line_store, maxscore, mixing, ordinal, packing, phrases, repetition, token_counts, token_files,
+)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -86,3 +88,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def score_language(spark: SparkSession, root: str) -> DataFrame:
     """Mean log probability of each document's words, given the pairs of all documents."""
     return backoff.score_documents(read(spark, root, "documents"))
+
+
+def keep_first_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which document of each group of equal texts stays, white space aside."""
+    marked = digest_index.exact_copies(read(spark, root, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return phrases.mine_phrases(read(spark, root, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return alignment.align_documents(read(spark, root, "documents"))
