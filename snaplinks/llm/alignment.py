@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ from snaplinks.llm.vocabulary import byte_characters, load, read_tokenizer
 
 CUT = re.compile(r"(?<=\S)(?= )")
 # Units a task remembers; beyond them it starts afresh.
-KNOWN_UNITS = 300_000
-COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+KNOWN_UNITS = 250_000
+# Bytes of text that a task splits at once.
+SLICE = 2 << 20
+COUNTS, SUMS = ["n_a", "n_b", "n_groups", "n_links"], ["n_best", "count_sum"]
 
 
 def groups_of(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
@@ -83,16 +86,19 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
+        # How each token is written, within its side of a group and at the end of it.
+        sides = ((self.a_bytes, "|"), (self.b_bytes, ";"))
+        self.names = [f"{i}{mark}" for side, end in sides for i in range(len(side)) for mark in (",", end)]
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[str, int] = {}
         self.counts = np.zeros((0, 4), np.int64)  # tokens of a and b, groups, links; -1 where the texts differ
-        self.pairs = np.zeros(0, np.int64)  # a id and b id of every link, unit after unit
+        self.pairs = np.zeros(0, np.int64)  # a id * size of b + b id of every link, unit after unit
         self.starts = np.zeros(0, np.int64)
         self.spelled: list[str] = []
 
-    def _learn(self, units: list[str], spell: bool) -> None:
+    def _learn(self, units: list[str]) -> None:
         """Encode and align new units, together where their text splits into them again."""
         apart = [u for u in units if u[-1].isspace() or "▁" in u]
         batches = [[u for u in units if u not in set(apart)]] + [[u] for u in apart]
@@ -113,13 +119,13 @@ class Aligner:
                     wrong += batch
         if good:
             batches, a, b = zip(*good)
-            self._keep(list(chain(*batches)), *(np.fromiter(chain(*ids), np.int64) for ids in (a, b)), spell)
+            self._keep(list(chain(*batches)), *(np.fromiter(chain(*ids), np.int64) for ids in (a, b)))
         self.known.update(zip(wrong, range(len(self.known), len(self.known) + len(wrong))))
         self.counts = np.concatenate([self.counts, np.tile([-1, 0, 0, 0], (len(wrong), 1))])
         self.starts = np.concatenate([self.starts, np.full(len(wrong), len(self.pairs))])
         self.spelled += [""] * len(wrong)
 
-    def _keep(self, units: list[str], a: np.ndarray, b: np.ndarray, spell: bool) -> None:
+    def _keep(self, units: list[str], a: np.ndarray, b: np.ndarray) -> None:
         """Align the tokens of consecutive units, and note what each of them has."""
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
@@ -131,33 +137,32 @@ class Aligner:
         sizes = np.stack([np.diff(e, prepend=0) for e in ends], axis=1)
         self.starts = np.concatenate([self.starts, len(self.pairs) + ends[3] - sizes[:, 3]])
         self.counts = np.concatenate([self.counts, sizes])
-        self.pairs = np.concatenate([self.pairs, a[left] << 32 | b[right]])
-        if not spell:
-            self.spelled += [""] * len(units)
-            return
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        a_cuts, b_cuts = (lasts + 1).tolist(), np.searchsorted(labels[len(a) :], lasts, "right").tolist()
-        spans = zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
-        groups = [",".join(a_text[i:j]) + "|" + ",".join(b_text[k:m]) for i, j, k, m in spans]
-        cuts = ends[2].tolist()
-        self.spelled += [";".join(groups[i:j]) for i, j in zip([0, *cuts], cuts)]
-
-    def units(self, texts: list[bytes], spell: bool) -> tuple[np.ndarray, np.ndarray]:
+        self.pairs = np.concatenate([self.pairs, a[left] * len(self.b_bytes) + b[right]])
+        # Spell the tokens in groups, those of side a first; the last one of a side ends it.
+        group = 2 * np.searchsorted(lasts, labels)
+        group[len(a) :] += 1
+        order = np.argsort(group, kind="stable")
+        ends_side = np.append(np.diff(group[order]) > 0, True)
+        tokens = (2 * np.concatenate([a, b + len(self.a_bytes)])[order] + ends_side).tolist()
+        cuts, names = np.cumsum(sizes[:, 0] + sizes[:, 1]).tolist(), self.names
+        self.spelled += ["".join([names[t] for t in tokens[i:j]]) for i, j in zip([0, *cuts], cuts)]
+
+    def units(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The known unit at each place of some texts, and where each text begins; an empty text has none."""
         split = [CUT.split(" " + t.decode("utf-8", "replace")) if t else [] for t in texts]
         if len(self.known) > KNOWN_UNITS:
             self.clear()
         new = {u for units in split for u in units if u not in self.known}
         if new:
-            self._learn(sorted(new), spell)
+            self._learn(sorted(new))
         known = self.known
         places = np.array([known[u] for units in split for u in units], np.int64)
         return places, np.concatenate([[0], np.cumsum(list(map(len, split)), dtype=np.int64)])
 
 
-@functools.lru_cache(maxsize=2)
-def aligner(definition: str, model: bytes, use: str) -> Aligner:
-    """A worker's aligner for one use; it stays for later tasks."""
+@functools.lru_cache(maxsize=1)
+def aligner(definition: str, model: bytes) -> Aligner:
+    """The worker's aligner; it stays for later tasks."""
     return Aligner(definition, model)
 
 
@@ -167,30 +172,59 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def count_pairs(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
-    """How many links of all documents join each pair of ids: pair, n and best.
+def align_texts(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """Tokens, groups and links of each text, with its distinct pairs of ids and their links.
 
-    A pair is the a id times 2**32 plus the b id; best is true if no other pair with the
-    same b id has more links.
+    Also gives a row with links a key of its own (``row``), as its id may be null or repeated.
     """
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = aligner(definition, model, "count")
-        for rows in (r for part in parts for r in batch_slices(part)):
-            units, offsets = of.units(rows.column(1).to_pylist(), False)
+        of = aligner(definition, model)
+        for rows in (r for part in parts for r in batch_slices(part, SLICE)):
+            units, offsets = of.units(rows.column(1).to_pylist())
             wrong = _sums((of.counts[units, 0] < 0).astype(np.int64), offsets) > 0
-            used = units[~np.repeat(wrong, np.diff(offsets))]
-            times = np.bincount(used, minlength=len(of.known))
-            seen = np.flatnonzero(times)
-            sizes = of.counts[seen, 3]
-            pairs, place = np.unique(of.pairs[_runs(of.starts[seen], sizes)], return_inverse=True)
-            n = np.bincount(place, np.repeat(times[seen], sizes), len(pairs)).astype(np.int64)
+            sums = _sums(of.counts[units], offsets)
+            sums[wrong] = 0
+            spelled, names = of.spelled, units.tolist()
+            hashes = [
+                "" if bad or i == j else hashlib.sha256("".join([spelled[u] for u in names[i:j]])[:-1].encode()).hexdigest()
+                for bad, i, j in zip(wrong.tolist(), offsets.tolist(), offsets[1:].tolist())
+            ]
+            sizes = of.counts[units, 3] * ~np.repeat(wrong, np.diff(offsets))
+            links = np.repeat(np.arange(len(sums)) << 32, sums[:, 3]) | of.pairs[_runs(of.starts[units], sizes)]
+            links, times = np.unique(links, return_counts=True)
+            bounds = pa.array(np.searchsorted(links, np.arange(len(sums) + 1) << 32), pa.int32())
+            arrays = [
+                rows.column(0),
+                *(pa.array(sums[:, i]) for i in range(4)),
+                pa.array(hashes, pa.string()),
+                pa.array([uuid.uuid4().bytes if n else None for n in sums[:, 3]], pa.binary()),
+                pa.ListArray.from_arrays(bounds, pa.array(links.astype(np.uint32).view(np.int32))),
+                pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32))),
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *COUNTS, "groups_sha256", "row", "pairs", "times"])
+
+    schema = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, groups_sha256 string, row binary, pairs array<int>, times array<int>"
+    return map_arrow(texts, run, schema)
+
+
+def count_pairs(aligned: DataFrame, second_vocabulary: int) -> DataFrame:
+    """How many links of all texts join each pair of ids: pair, n and best.
+
+    best is true if no other pair with the same id of the second tokenizer has more links.
+    """
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            pairs, place = np.unique(part.column(0).flatten().to_numpy(), return_inverse=True)
+            n = np.bincount(place, part.column(1).flatten().to_numpy(), len(pairs)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counted = stored(map_arrow(texts, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+    counted = map_arrow(aligned.select("pairs", "times"), run, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    counted = stored(counted.withColumn("b", F.col("pair").cast("long").bitwiseAND(0xFFFFFFFF) % second_vocabulary), "pairs")
     # One row per id of the second vocabulary at most.
-    highest = counted.groupBy((F.col("pair") % (1 << 32)).alias("b")).agg(F.max("n").alias("highest"))
-    return counted.join(F.broadcast(highest), F.col("pair") % (1 << 32) == F.col("b")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
+    highest = counted.groupBy("b").agg(F.max("n").alias("highest"))
+    return counted.join(F.broadcast(highest), "b").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
 
 def align_documents(
@@ -200,62 +234,44 @@ def align_documents(
 
     docs: doc_id and text; other columns are ignored.  Both tokenizers are paths and default
     to files in TOKENIZER_DIR.  Every task holds the counts of the pairs with more than one
-    in ``frequent_pairs`` of all links, which are fewer than that.  Returns one row per row of docs: doc_id; n_a and n_b, its
-    tokens; n_groups; n_links; n_best, the links that no other with the same b id exceeds in
-    all documents; count_sum, the links' counts in all documents; and groups_sha256.  A
-    null or empty text, and one that a tokenizer does not spell the same, has no tokens.
+    in ``frequent_pairs`` of all links, which are fewer than that.  Returns one row per row
+    of docs: doc_id; n_a and n_b, its tokens; n_groups; n_links; n_best, the links that no
+    other with the same b id exceeds in all documents; count_sum, the links' counts in all
+    documents; and groups_sha256.  A null or empty text, and one that a tokenizer does not
+    spell the same, has no tokens.
     """
     definition = read_tokenizer(byte_tokenizer, "byte_bpe_50k.json")
     with open(piece_tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    texts = id_and_text(docs)
-    pairs = stored(count_pairs(texts, definition, model), "pair-counts")
+    aligned = stored(align_texts(id_and_text(docs), definition, model), "aligned")
+    second = sentencepiece.SentencePieceProcessor(model_proto=model).vocab_size()
+    pairs = stored(count_pairs(aligned, second), "pair-counts")
     least = (pairs.agg(F.sum("n")).first()[0] or 0) // frequent_pairs
     top = pairs.filter(F.col("n") > least).orderBy("pair").toArrow()
-    common, common_n, common_best = (top.column(c).to_numpy() for c in ("pair", "n", "best"))
+    # One more entry, which no pair equals, keeps the table from being empty.
+    common = np.append(top.column("pair").to_numpy().astype(np.int64), 1 << 40)
+    values = np.append(np.stack([top.column(c).to_numpy().astype(np.int64) for c in ("best", "n")], axis=1), [[0, 0]], axis=0)
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = aligner(definition, model, "align")
-        for rows in (r for part in parts for r in batch_slices(part)):
-            units, offsets = of.units(rows.column(1).to_pylist(), True)
-            wrong = _sums((of.counts[units, 0] < 0).astype(np.int64), offsets) > 0
-            # What each distinct unit of these texts adds to its documents.
-            seen, place = np.unique(units, return_inverse=True)
-            sizes = of.counts[seen, 3]
-            found = of.pairs[_runs(of.starts[seen], sizes)]
-            at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
-            hit = common[at] == found if len(common) else np.zeros(len(found), bool)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            known = np.stack([np.where(hit, common_best[at], 0), np.where(hit, common_n[at], 0)], axis=1) if len(common) else np.zeros((len(found), 2), np.int64)
-            each = np.concatenate([of.counts[seen], _sums(known.astype(np.int64), ends)], axis=1)
-            sums = _sums(each[place], offsets)
-            sums[wrong] = 0
-            # The other links go out with the document, to be looked up in the table.
-            open_links = _sums((~hit).astype(np.int64), ends)
-            open_pairs, open_starts = found[~hit], np.cumsum(open_links) - open_links
-            use = open_links[place] * ~np.repeat(wrong, np.diff(offsets))
-            links = open_pairs[_runs(open_starts[place], use)]
-            bounds = np.concatenate([[0], np.cumsum(use)])[offsets]
-            spelled, names = of.spelled, units.tolist()
-            hashes = [
-                "" if bad or i == j else hashlib.sha256(";".join([spelled[u] for u in names[i:j]]).encode()).hexdigest()
-                for bad, i, j in zip(wrong.tolist(), offsets.tolist(), offsets[1:].tolist())
-            ]
-            arrays = [
-                rows.column(0),
-                *(pa.array(sums[:, i]) for i in range(6)),
-                pa.array(hashes, pa.string()),
-                pa.array([uuid.uuid4().bytes if j > i else None for i, j in zip(bounds, bounds[1:])], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(links, pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *COUNTS, "groups_sha256", "row", "open"])
-
-    schema = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, groups_sha256 string, row binary, open array<long>"
-    aligned = stored(map_arrow(texts, run, schema), "aligned")
-    rare = pairs.filter(F.col("n") <= least)
-    asked = aligned.select("row", F.explode("open").alias("pair")).join(rare, "pair")
-    late = asked.groupBy("row").agg(F.sum("n").alias("_sum"), F.count_if("best").alias("_best"))
-    whole = aligned.drop("open").join(late, "row", "left")
-    add = {"n_best": "_best", "count_sum": "_sum"}
-    columns = [(F.col(c) + F.coalesce(F.col(add[c]), F.lit(0))).alias(c) if c in add else F.col(c) for c in COUNTS]
-    return whole.select("doc_id", *columns, "groups_sha256")
+        for part in parts:
+            links, times = (part.column(c).flatten().to_numpy() for c in ("pairs", "times"))
+            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(part.column("pairs")).to_numpy(), dtype=np.int64)])
+            at = np.searchsorted(common, links)
+            hit = common[at] == links
+            sums = _sums(values[at] * (hit * times)[:, None], offsets)
+            # The other links are looked up in the table.
+            bounds = pa.array(np.concatenate([[0], np.cumsum(~hit)])[offsets], pa.int32())
+            late = [pa.ListArray.from_arrays(bounds, pa.array(x[~hit])) for x in (links, times)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-2], *(pa.array(sums[:, i]) for i in (0, 1)), *late], [*names, *SUMS, "pairs", "times"])
+
+    names = aligned.columns[:-2]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema[:-2])
+    summed = map_arrow(aligned, run, f"{schema}, {', '.join(f'{c} long' for c in SUMS)}, pairs array<int>, times array<int>")
+    if least:
+        summed = stored(summed, "summed")
+        asked = summed.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
+        found = asked.join(pairs.filter(F.col("n") <= least), F.col("pairs") == F.col("pair"))
+        late = found.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times"))).alias("_n_best"), F.sum(F.col("n") * F.col("times")).alias("_count_sum"))
+        summed = summed.join(late, "row", "left")
+        summed = summed.withColumns({c: F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0)) for c in SUMS})
+    return summed.select("doc_id", *COUNTS, *SUMS, "groups_sha256")

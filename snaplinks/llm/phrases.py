@@ -35,7 +35,7 @@ PIECES = bytes(STOP[0] if b in SEPARATORS else c for b, c in enumerate(LOWER))
 LONGEST = 4
 FILTER_BITS = 26
 # Automata are cut so that the windows of a range stay near this number.
-RANGE_WINDOWS = 1 << 21
+RANGE_WINDOWS = 1 << 20
 WORDS = [f"w{i}" for i in range(LONGEST)]
 Columns = list[np.ndarray]
 
@@ -152,7 +152,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(docs["lang"], F.lit("und")).alias("lang"), text)
 
 
-def _slices(parts: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[tuple[list[bytes], list[str], Columns]]:
+def _slices(parts: Iterator[pa.RecordBatch], size: int = 3 << 20) -> Iterator[tuple[list[bytes], list[str], Columns]]:
     """Runs of texts: their distinct words, their languages, and per place the word, the
     language's place and the number of words from there to the end of the piece."""
     for part in parts:
