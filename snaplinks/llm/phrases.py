@@ -2,14 +2,15 @@
 
 The phrases of a batch of documents are sorted and built into an acyclic automaton: each
 path spells a phrase by its words, and its last state holds how often the phrase occurs.
-Automata are cut by ranges of two-word prefixes; all automata of a range are united in one
+Automata are cut by ranges of hashed prefixes; all automata of a range are united in one
 task, which adds up equal paths.  A prefix counts as often as all windows that begin with
-it, so one window of up to four words per place in the text gives the counts of every
-phrase.  Phrases that occur often enough are then composed with the automaton of their
-possible parts, which reads off how often each part occurs.
+it, so one window of four words per place in the text also counts phrases of three.
+Phrases that occur often enough are then composed with the automaton of their possible
+parts, which reads off how often each part occurs.
 
 Three passes keep the automata small: words are counted first, then pairs of frequent
-words, then longer phrases made of frequent pairs.  What is frequent is handed on in a bit
+words, then longer phrases made of frequent pairs, cut by three words, as the windows that
+begin with one common pair may be many.  What is frequent is handed on in a bit
 table of fixed size.  It may let a rare phrase through, which is dropped when it is
 counted, but never stops a frequent one.
 """
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ PIECES = bytes(STOP[0] if b in SEPARATORS else c for b, c in enumerate(LOWER))
 LONGEST = 4
 FILTER_BITS = 26
 # Automata are cut so that the windows of a range stay near this number.
-RANGE_WINDOWS = 1 << 20
+RANGE_WINDOWS = 1 << 18
 WORDS = [f"w{i}" for i in range(LONGEST)]
 Columns = list[np.ndarray]
 
@@ -75,15 +75,15 @@ class CountAutomaton:
             words = [np.repeat(labels, each), *words]
         return words, self.counts
 
-    def prefixes(self) -> Iterator[tuple[Columns, np.ndarray]]:
-        """The prefixes of two words and more, by length, with the sums of what they begin."""
+    def prefixes(self, shortest: int) -> Iterator[tuple[Columns, np.ndarray]]:
+        """The prefixes of ``shortest`` words and more, by length, with the sums of what they begin."""
         words, counts = self.paths()
         before = np.zeros(len(counts), bool)
         before[:1] = True
         for depth, column in enumerate(words):
             before[1:] |= column[1:] != column[:-1]
             starts = np.flatnonzero(before)
-            if depth and len(starts):
+            if depth + 1 >= shortest and len(starts):
                 real = column[starts] != 0
                 rest = [np.zeros(int(real.sum()), np.uint64)] * (len(words) - depth - 1)
                 yield [w[starts][real] for w in words[: depth + 1]] + rest, np.add.reduceat(counts, starts)[real]
@@ -105,26 +105,43 @@ class CountAutomaton:
                 low, high = bounds[state] * found, bounds[np.minimum(state + 1, len(bounds) - 1)] * found
         return np.where(found, self.counts[np.where(found, low, 0)], 0) if len(self.counts) else np.zeros(len(low), np.int64)
 
-    def to_bytes(self) -> bytes:
-        sizes = np.array([len(self.labels), *map(len, self.labels)], np.int64)
-        parts = [sizes, *self.labels, *(c.astype(np.uint32) for c in self.children), self.counts.astype(np.int64)]
-        return b"".join(p.tobytes() for p in parts)
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> CountAutomaton:
-        depth = int(np.frombuffer(data, np.int64, 1)[0])
-        sizes = np.frombuffer(data, np.int64, depth, 8).tolist()
-        at, parts = 8 * (depth + 1), []
-        for kind, n in [(np.uint64, n) for n in sizes] + [(np.uint32, n) for n in sizes[:-1]] + [(np.int64, sizes[-1])]:
-            parts.append(np.frombuffer(data, kind, n, at))
-            at += parts[-1].nbytes
-        return cls(parts[:depth], parts[depth:-1], parts[-1])
-
-
-def united(automata: list[CountAutomaton]) -> CountAutomaton:
-    """One automaton with the paths of all, the counts of equal ones added."""
-    words, counts = zip(*(a.paths() for a in automata))
-    return CountAutomaton.of([np.concatenate(column) for column in zip(*words)], np.concatenate(counts))
+    def branches(self) -> list[pa.Array]:
+        """One row per first word: the word, then what follows it as lists of labels, children and counts."""
+        bounds, labels, rest = np.arange(len(self.labels[0]) + 1), [], []
+        for depth, children in enumerate(self.children):
+            bounds = np.concatenate([[0], np.cumsum(children, dtype=np.int64)])[bounds]
+            last = depth + 1 == len(self.children)
+            below = self.counts if last else self.children[depth + 1]
+            offsets = pa.array(bounds, pa.int32())
+            labels.append(pa.ListArray.from_arrays(offsets, pa.array(self.labels[depth + 1].view(np.int64))))
+            rest.append(pa.ListArray.from_arrays(offsets, pa.array(below.astype(np.int32))))
+        return [pa.array(self.labels[0].astype(np.int32)), *labels, *rest]
+
+
+def united(branches: list[pa.RecordBatch]) -> CountAutomaton:
+    """One automaton with the paths of all given branches, the counts of equal ones added."""
+    lists = [np.concatenate([b.column(i).flatten().to_numpy() for b in branches]) for i in range(1, branches[0].num_columns)]
+    length = len(lists) // 2
+    # Automata side by side are one whose first states are in no order.
+    beside = CountAutomaton([w.view(np.uint64) for w in lists[:length]], lists[length:-1], lists[-1].astype(np.int64))
+    return CountAutomaton.of(*beside.paths())
+
+
+def by_range(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each range, of rows sorted by range."""
+    held_rows: list[pa.RecordBatch] = []
+    last = None
+    for part in parts:
+        ranges = part.column(0).to_numpy()
+        cuts = (np.flatnonzero(np.diff(ranges)) + 1).tolist()
+        for start, stop in zip([0, *cuts], [*cuts, len(ranges)] if len(ranges) else []):
+            if held_rows and ranges[start] != last:
+                yield held_rows
+                held_rows = []
+            held_rows.append(part.slice(start, stop - start))
+            last = ranges[start]
+    if held_rows:
+        yield held_rows
 
 
 def prefix_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -197,47 +214,44 @@ def count_words(texts: DataFrame) -> DataFrame:
     return rows.groupBy("symbol", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def count_windows(texts: DataFrame, frequent: np.ndarray, longest: int, ranges: int, least: int) -> DataFrame:
-    """Phrases of two to ``longest`` words that occur at least ``least`` times: w0 ... and n.
+def count_windows(texts: DataFrame, frequent: np.ndarray, shortest: int, longest: int, ranges: int, least: int) -> DataFrame:
+    """Phrases of ``shortest`` to ``longest`` words that occur at least ``least`` times: w0 to w3 and n.
 
-    frequent: bit table of words if longest is 2, else of pairs; phrases without it are left out.
+    frequent: bit table of words for phrases of two words, of pairs for longer ones; phrases
+    that hold others are left out.
     """
 
     def windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, langs, (places, lang, left) in _slices(parts):
             symbols = np.append(_symbols(words, langs, places, lang), np.zeros(longest, np.uint64))
-            pairs = prefix_hash(symbols[:-1], symbols[1:])
-            good = np.append(left > 1, np.zeros(longest, bool))
-            if longest == 2:
+            # Whether a word and the next one may lie in a frequent phrase together.
+            joined = np.append(left > 1, np.zeros(longest, bool))
+            if shortest == 2:
                 single = held(frequent, symbols)
-                good[:-1] &= single[:-1] & single[1:]
+                joined[:-1] &= single[:-1] & single[1:]
             else:
-                good[:-1] &= held(frequent, pairs)
-            at = np.flatnonzero(good)
-            columns, whole = [symbols[at], symbols[at + 1]], np.ones(len(at), bool)
-            for i in range(2, longest):
-                whole &= good[at + i - 1]
+                joined[:-1] &= held(frequent, prefix_hash(symbols[:-1], symbols[1:]))
+            at = np.flatnonzero(joined)
+            for i in range(1, shortest - 1):
+                at = at[joined[at + i]]
+            columns, whole = [symbols[at + i] for i in range(shortest)], np.ones(len(at), bool)
+            for i in range(shortest, longest):
+                whole &= joined[at + i - 1]
                 columns.append(np.where(whole, symbols[at + i], np.uint64(0)))
-            place = ((pairs[at] >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-            order = np.argsort(place, kind="stable")
-            bounds = np.searchsorted(place[order], np.arange(ranges + 1))
-            used = np.flatnonzero(np.diff(bounds)).tolist()
-            made = []
-            for r in used:
-                rows = order[bounds[r] : bounds[r + 1]]
-                made.append(CountAutomaton.of([c[rows] for c in columns], np.ones(len(rows), np.int64)).to_bytes())
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(made, pa.binary())], ["range", "automaton"])
+            place = ((functools.reduce(prefix_hash, columns[:shortest]) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays(CountAutomaton.of([place, *columns], np.ones(len(at), np.int64)).branches(), shard)
 
     def union(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((r, data.as_py()) for part in parts for r, data in zip(part.column(0).to_pylist(), part.column(1)))
-        for _, group in groupby(rows, lambda row: row[0]):
-            for columns, n in united([CountAutomaton.from_bytes(data) for _, data in group]).prefixes():
+        for rows in by_range(parts):
+            for columns, n in united(rows).prefixes(shortest):
                 keep = n >= least
-                yield pa.RecordBatch.from_arrays([*(pa.array(c[keep].view(np.int64)) for c in columns), pa.array(n[keep])], [*WORDS[:longest], "n"])
+                columns = [c[keep].view(np.int64) for c in columns] + [np.zeros(keep.sum(), np.int64)] * (LONGEST - longest)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n[keep])], [*WORDS, "n"])
 
-    shards = map_arrow(texts, windows, "range int, automaton binary")
-    schema = ", ".join(f"{w} long" for w in WORDS[:longest])
-    return map_arrow(shards.repartition("range").sortWithinPartitions("range"), union, f"{schema}, n long")
+    shard = ["range", *WORDS[:longest], *(f"below{i}" for i in range(longest))]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(shard, ["int"] + ["array<long>"] * longest + ["array<int>"] * longest))
+    shards = map_arrow(texts, windows, schema).repartition("range").sortWithinPartitions("range")
+    return map_arrow(shards, union, f"{', '.join(f'{w} long' for w in WORDS)}, n long")
 
 
 def _part(start: int, stop: int) -> list:
@@ -316,9 +330,9 @@ def mine_phrases(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     shuffles = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(shuffles, running // RANGE_WINDOWS)
     words = counted.filter(F.col("n") >= least)
-    pairs = count_windows(texts, frequent_bits(words.select(F.col("symbol").alias("hash"))), 2, ranges, least)
+    pairs = stored(count_windows(texts, frequent_bits(words.select(F.col("symbol").alias("hash"))), 2, 2, ranges, least), "phrases")
     pair_bits = frequent_bits(map_arrow(pairs, _pair_hashes, "hash long"))
-    phrases = stored(count_windows(texts, pair_bits, LONGEST, ranges, least), "phrases")
+    phrases = pairs.unionByName(stored(count_windows(texts, pair_bits, 3, LONGEST, ranges, least), "phrases"))
 
     cuts = count_parts(phrases, words.select("symbol", "n"))
     score = F.expr("cast(2000000 as decimal(7,0)) * cast(n as decimal(19,0)) div cast(l + r as decimal(19,0))")
