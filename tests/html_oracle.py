@@ -1,63 +1,61 @@
-"""A plain stack parser stating the leaf-path rules, used only to check the Spark job."""
+"""The leaf-path rules over the events of Python's own HTML parser, to check the page reader."""
 
 from __future__ import annotations
 
-import re
+from html.parser import HTMLParser
 
 from snaplinks.config import SKIPPED_TAGS
 
-COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
-SCRIPT = re.compile(r"<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BODY = re.compile(r"<body\b[^>]*>(.*?)(?:</body\s*>|\Z)", re.S | re.I)
-TAG = re.compile(r"<(/?)([A-Za-z][A-Za-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>?")
+
+class _Leaves(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.state = "head"
+        self.leaves: list[tuple[int, str]] = []
+        self.open: list[dict] = [{"path": [], "children": []}]
+        self.seen = 0
+        self.after_p = False
+
+    def close_current(self):
+        if len(self.open) > 1:
+            element = self.open.pop()
+            if not element["children"]:
+                self.leaves.append((element["order"], "/".join(element["path"])))
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_starttag(self, tag, attrs):
+        if self.state == "head":
+            self.state = "body" if tag == "body" else "head"
+        elif self.state == "body" and tag != "style" and tag not in SKIPPED_TAGS:
+            if self.after_p and tag == "p":
+                self.close_current()
+            parent = self.open[-1]
+            parent["children"].append(tag)
+            number = parent["children"].count(tag)
+            self.seen += 1
+            step = tag if number == 1 else f"{tag}[{number}]"
+            self.open.append({"path": parent["path"] + [step], "children": [], "order": self.seen})
+            self.after_p = tag == "p"
+            if tag == "img":
+                self.close_current()
+
+    def handle_endtag(self, tag):
+        if tag == "body" and self.state == "body":
+            self.state = "end"
+        elif self.state == "body" and tag != "style" and tag not in SKIPPED_TAGS:
+            if self.after_p and tag != "p":
+                self.close_current()
+            self.close_current()
+            self.after_p = False
 
 
 def leaf_paths(html: str) -> list[str]:
-    h = SCRIPT.sub("", COMMENT.sub("", html or ""))
-    m = BODY.search(h)
-    if not m:
-        return []
-    body = m.group(1)
-    stack: list[dict] = []  # each: {"name", "children": {name: count}, "has_child", "step"}
-    root = {"children": {}, "path": []}
-    leaves: list[str] = []
-    prev_open_p = False
-
-    def top():
-        return stack[-1] if stack else root
-
-    def close():
-        el = stack.pop()
-        if not el["has_child"]:
-            leaves.append((el["order"], "/".join(el["path"])))
-
-    order = 0
-    for t in TAG.finditer(body):
-        if t.start() > 0 and body[t.start() - 1 : t.start()] == "" and False:
-            pass
-        is_close, name = t.group(1) == "/", t.group(2).lower()
-        if name in SKIPPED_TAGS:
-            continue
-        if prev_open_p and (not is_close and name == "p" or is_close and name != "p"):
-            close()
-        prev_open_p = False
-        if is_close:
-            if stack:
-                close()
-            continue
-        parent = top()
-        if stack:
-            stack[-1]["has_child"] = True
-        n = parent["children"].get(name, 0) + 1
-        parent["children"][name] = n
-        step = name if n == 1 else f"{name}[{n}]"
-        order += 1
-        el = {"name": name, "children": {}, "has_child": False, "path": parent["path"] + [step], "order": order}
-        stack.append(el)
-        if name == "img":
-            close()
-        elif name == "p":
-            prev_open_p = True
-    while stack:
-        close()
-    return [p for _, p in sorted(leaves)]
+    parser = _Leaves()
+    # A tag that the document's end cuts off counts as one.
+    parser.feed((html or "") + ">")
+    parser.close()
+    while len(parser.open) > 1:
+        parser.close_current()
+    return [path for _, path in sorted(parser.leaves)]

@@ -1,26 +1,36 @@
 """Cases that once lay beyond a fixed limit, all made up here."""
 
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import functions as F
 
-from snaplinks.functions.html import body_of, decode_entities, strip_comments_and_scripts
+from snaplinks.functions.html import strip_comments_and_scripts
+from snaplinks.functions.markup import decode_references, read_elements
 from snaplinks.functions.paths import natural_key
 from snaplinks.session import job_folder
 from snaplinks.sources.store import SnapshotStore
 
 
-def test_character_references_of_every_kind(spark):
+def test_character_references_of_every_kind():
     cases = {
         "&#8364; &eacute;&rsquo;": "€ é’", "&amp;lt; &amp;#65;": "&lt; &#65;", "&#x1F600;x": "😀x", "a & b &unknown; &": "a & b &unknown; &",
         "&#39;&apos;&nbsp;.": "''\u00a0.", "&#0; &#xD800;": "&#0; &#xD800;", "none": "none", "": "",
     }
-    df = spark.createDataFrame([(k,) for k in cases], "t string")
-    assert {r.t: r.d for r in df.select("t", decode_entities("t").alias("d")).collect()} == cases
+    assert {text: decode_references(text) for text in cases} == cases
+    # Every name, with and without its semicolon, as Python's own decoder reads it.
+    for name in html5:
+        for text in (f"&{name}", f"x&{name} ", f"&{name}z;", f"&{name}&{name}"):
+            assert decode_references(text) == unescape(text), text
 
 
 def test_hyphenated_tags_are_not_scripts(spark):
     page = "<body-x>no</body-x><body><style-guide>kept</style-guide><script-x>too</script-x><script>gone</script><STYLE a='b'>gone</STYLE></body>"
-    df = spark.createDataFrame([(page,)], "h string").select(body_of(strip_comments_and_scripts("h")).alias("b"))
-    assert df.first().b == "<style-guide>kept</style-guide><script-x>too</script-x>"
+    whole = "<body-x>no</body-x><body><style-guide>kept</style-guide><script-x>too</script-x></body>"
+    assert spark.createDataFrame([(page,)], "h string").select(strip_comments_and_scripts("h")).first()[0] == whole
+    _, markup, elements = read_elements(page)
+    assert markup == whole
+    assert [(e.name, markup[e.start : e.end]) for e in elements] == [("style-guide", "kept"), ("script-x", "too")]
 
 
 def test_long_digit_runs_sort_by_value(spark):
