@@ -52,7 +52,7 @@ def validate_attribute_config(attrs: DataFrame) -> DataFrame:
             F.when(n_pos > 1, F.lit("duplicate_position")),
             F.when(~F.coalesce(positions_ok, F.lit(False)), F.lit("position_gap")),
             F.when(~F.coalesce(F.col("datatype").isin(*KNOWN_DATATYPES), F.lit(False)), F.lit("unknown_datatype")),
-            F.when(~F.coalesce(F.col("tag").rlike(r"^[a-z][a-z0-9-]*$"), F.lit(False)), F.lit("bad_tag")),
+            F.when(~F.coalesce(F.col("tag").rlike(r"^[a-z][a-z0-9-]*\z"), F.lit(False)), F.lit("bad_tag")),
         )
     )
     return attrs.select("tag", "attr_pos", F.explode(reasons).alias("reason")).distinct()

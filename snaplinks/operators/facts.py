@@ -107,7 +107,7 @@ def duplicate_facts(raw: DataFrame) -> DataFrame:
     )
 
 
-BAD_XPATH_OK = r"^[a-z][a-z0-9-]*(\[([2-9]|[1-9][0-9]+)\])?(/[a-z][a-z0-9-]*(\[([2-9]|[1-9][0-9]+)\])?)*$"
+BAD_XPATH_OK = r"^[a-z][a-z0-9-]*(\[([2-9]|[1-9][0-9]+)\])?(/[a-z][a-z0-9-]*(\[([2-9]|[1-9][0-9]+)\])?)*\z"
 
 
 def quarantine_checks(raw: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def quarantine_checks(raw: DataFrame, attributes: DataFrame) -> DataFrame:
     """
     known = attributes.select("datatype").distinct().withColumn("_known", F.lit(True))
     t = F.col("insert_time")
-    good_time = t.rlike(r"^[0-9]{10}00$") & hour_start(t).isNotNull()
+    good_time = t.rlike(r"^[0-9]{10}00\z") & hour_start(t).isNotNull()
     d = derived_groups(raw).join(broadcast_if_small(known), "datatype", "left")
     reasons = F.array_compact(
         F.array(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplinks.functions.urls import cut_query, host_of, link_host, query_string
-from snaplinks.operators.routes import route_expr
+from snaplinks.operators.routes import with_page_type
 
 SNAPSHOT = ["url", "insert_time"]
 
@@ -30,7 +30,7 @@ def outbound_hosts(classified: DataFrame) -> DataFrame:
 def link_targets_by_type(classified: DataFrame, routes: DataFrame) -> DataFrame:
     """Per snapshot and page type of the target: distinct targets and distinct links."""
     h = href_rows(classified).withColumn("target", cut_query("href"))
-    h = h.withColumn("page_type", route_expr(routes, F.col("target"), "unknown"))
+    h = with_page_type(h, routes, "target", "unknown")
     return h.groupBy(*SNAPSHOT, "page_type").agg(
         F.count_distinct("target").cast("long").alias("n_targets"),
         F.count_distinct("href").cast("long").alias("n_links"),
@@ -44,9 +44,7 @@ def crawl_frontier(classified: DataFrame, known_urls: DataFrame, routes: DataFra
         F.min("insert_time").alias("first_seen"),
         F.count_distinct("url").cast("long").alias("n_sources"),
     )
-    t = t.withColumn("page_type", route_expr(routes, F.col("target"), "unknown")).where(
-        F.col("page_type") != "unknown"
-    )
+    t = with_page_type(t, routes, "target", "unknown").where(F.col("page_type") != "unknown")
     known = known_urls.select(F.col("url").alias("target")).distinct()
     return t.join(known, "target", "left_anti").select("target", "page_type", "first_seen", "n_sources")
 

@@ -30,7 +30,7 @@ from snaplinks.config import DEFAULT_LINK_PARAMS, MAIN_DATATYPES, LinkParams
 from snaplinks.functions.paths import natural_key, parent_path
 from snaplinks.functions.urls import split_query
 from snaplinks.operators.menu import ordered_cell
-from snaplinks.operators.ordering import run_counter
+from snaplinks.operators.ordering import first_per_group, run_counter
 
 SNAP = ["url", "insert_time"]
 SECTION_COLUMNS = ("url", "insert_time", "pivot_class", "group_lv2", "key_gp2", "href", "text")
@@ -110,6 +110,48 @@ def section_rows(classified: DataFrame, params: LinkParams = DEFAULT_LINK_PARAMS
     return run_counter(rows, SNAP, ["pivot_class", "pivot_group_lv2"], ["ord", "hord"], "key_gp2")
 
 
+def section_names(classified: DataFrame, params: LinkParams = DEFAULT_LINK_PARAMS) -> DataFrame:
+    """Every classified section fact with the name its section shows on the page.
+
+    All rows on the path of an image with alt text move to its parent path, if that has
+    rows.  Headings name the rows of their class, once per heading; an empty heading leaves
+    the class name.  In a tab strip the item number follows the heading, and a panel
+    ``<strip>_<n>`` takes the first heading of its strip.  ``pos`` numbers a snapshot's
+    rows in page order.
+    """
+    m = kept_main_rows(classified, params)
+    m = m.withColumn("ord", F.row_number().over(Window.partitionBy(*SNAP).orderBy(natural_key("xpath"), "xpath", "datatype")))
+    # Each row stands for its own path; one that may move also asks for the parent path.
+    m = m.withColumn("_alt", F.max(F.col("datatype") == "alt").over(Window.partitionBy(*SNAP, "xpath")))
+    own, parent = (F.struct(path.alias("path"), F.lit(there).alias("there")) for path, there in ((F.col("xpath"), True), (parent_path("xpath"), False)))
+    m = m.select("*", F.explode(F.when(F.col("_alt"), F.array(own, parent)).otherwise(F.array(own))).alias("_p"))
+    m = m.withColumn("_there", F.max("_p.there").over(Window.partitionBy(*SNAP, "_p.path")))
+    m = m.where(F.col("_alt") != F.col("_p.there")).withColumn("xpath", F.when(F.col("_there"), F.col("_p.path")).otherwise(F.col("xpath")))
+    m = m.drop("_alt", "_p", "_there")
+
+    text = F.when(F.col("datatype").isin("innerHTML", "alt"), "text").otherwise(F.col("datatype"))
+    m = m.withColumn("datatype", text).withColumn("value", split_query("value")[0])
+    m = first_per_group(m, [*SNAP, "class_name", "value"], ["ord"])
+    m = run_counter(m, SNAP, ["class_name", "group_lv2"], ["ord"], "n")
+
+    heading = F.when(F.col("sub_xpath").rlike(params.heading_pattern), F.struct("ord", "value"))
+    m = m.withColumn("_own", heading).withColumn("_heads", F.array_sort(F.collect_list("_own").over(Window.partitionBy(*SNAP, "class_name"))))
+    # A panel without headings looks at its strip's.
+    in_strip = F.col("class_name").contains(params.tab_marker)
+    is_panel = in_strip & (F.size("_heads") == 0) & F.col("class_name").rlike(_SUFFIX)
+    m = m.withColumn("_strip", F.when(is_panel, F.regexp_replace("class_name", _SUFFIX, "")).otherwise(F.col("class_name")))
+    m = m.withColumn("_first", F.min("_own").over(Window.partitionBy(*SNAP, "_strip"))["value"])
+
+    rows = m.where("_own is null").select("*", F.explode_outer("_heads").alias("_head"))
+    name = F.nullif("_head.value", F.lit(""))
+    panel = F.when(F.col("_strip") != F.col("class_name"), F.concat(F.nullif("_first", F.lit("")), F.regexp_extract("class_name", _SUFFIX, 0)))
+    named = F.when(in_strip, F.coalesce(F.concat(name, F.lit("_"), "n"), panel)).otherwise(name)
+    rows = rows.select(*SNAP, "ord", F.coalesce("_head.ord", F.lit(0)).alias("_h"), "class_name", F.coalesce(named, "class_name").alias("section"), "group_lv2", "xpath", "datatype", "value")
+    rows = first_per_group(rows, [*SNAP, "section", "value"], ["ord", "_h"])
+    pos = F.row_number().over(Window.partitionBy(*SNAP).orderBy("ord", "_h")).cast("long")
+    return rows.select(*SNAP, pos.alias("pos"), "class_name", "section", "group_lv2", "xpath", "datatype", "value")
+
+
 def pivot_sections(rows: DataFrame) -> DataFrame:
     g = rows.groupBy(*SNAP, "pivot_class", F.col("pivot_group_lv2").alias("group_lv2"), "key_gp2").agg(
         ordered_cell("href", ["ord", "hord"]).alias("href"), ordered_cell("text", ["ord", "hord"]).alias("text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaplinks.operators import graph as G
 from snaplinks.operators import sketches as K
-from snaplinks.operators.routes import route_expr
+from snaplinks.operators.routes import route_pages
 from snaplinks.plans.store import classified_facts, current_facts
 from snaplinks.sources import tables as T
 
@@ -41,7 +41,7 @@ def site_click_depth(spark: SparkSession, root: str) -> DataFrame:
     """Clicks from the nearest home page to every reachable captured page."""
     nodes = T.page_facts(spark, root).select("url").distinct()
     routes = T.page_routes(spark, root)
-    roots = nodes.where(route_expr(routes, F.col("url")) == "home_page")
+    roots = route_pages(nodes, routes).where("page_type = 'home_page'").select("url")
     edges = G.link_edges(classified_facts(spark, root), nodes)
     return G.click_depth(edges, roots)
 

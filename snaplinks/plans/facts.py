@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaplinks.functions import paths as P
 from snaplinks.operators import facts as FO
 from snaplinks.operators import history as H
+from snaplinks.operators import impact
 from snaplinks.operators import links as L
 from snaplinks.operators import reports as S
 from snaplinks.operators import snapshots as SN
@@ -159,6 +160,17 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     return S.rule_coverage(classified_facts(spark, root), T.class_rules(spark, root))
 
 
+def rule_change_impact(spark: SparkSession, root: str, proposed: DataFrame | None = None) -> DataFrame:
+    """Stored facts whose class or branch a proposed rule table would change.
+
+    By default the present rules are proposed without those that fail a check.
+    """
+    rules = T.class_rules(spark, root)
+    if proposed is None:
+        proposed = rules.join(_validate_rules(rules), "rule_id", "left_anti")
+    return impact.rule_change_impact(current_facts(spark, root), rules, proposed)
+
+
 def outbound_hosts(spark: SparkSession, root: str) -> DataFrame:
     """Linked hosts per snapshot."""
     return L.outbound_hosts(classified_facts(spark, root))

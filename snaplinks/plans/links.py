@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from snaplinks.config import DEFAULT_LINK_PARAMS, LinkParams
 from snaplinks.operators import extract as X
 from snaplinks.operators import history as H
+from snaplinks.operators import impact as I
 from snaplinks.operators import reports as S
 from snaplinks.operators.classify import classify
 from snaplinks.operators.facts import merge_facts
 from snaplinks.operators.menu import menu_links as _menu_links
 from snaplinks.operators.pages import dedupe_snapshots as _dedupe
-from snaplinks.operators.routes import route_expr
+from snaplinks.operators.routes import with_page_type
 from snaplinks.operators.section import section_links as _section_links
+from snaplinks.operators.section import section_names as _section_names
 from snaplinks.session import materialize
 from snaplinks.sources import tables as T
 from snaplinks.sources.store import of_snapshots
@@ -54,7 +56,7 @@ def link_table(classified: DataFrame, routes: DataFrame, params: LinkParams = DE
     menu = _menu_links(classified, params).withColumn("branch", F.lit("menu"))
     sec = _section_links(classified, params).withColumn("branch", F.lit("section"))
     u = menu.unionByName(sec)
-    return u.withColumn("page_type", route_expr(routes, F.col("url"))).select(*LINK_COLUMNS)
+    return with_page_type(u, routes, "url").select(*LINK_COLUMNS)
 
 
 def menu_links(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +153,18 @@ def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
     return captured_facts(spark, root)[1]
 
 
+def extraction_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot held as a document and as stored facts, how far extraction gives the stored facts."""
+    pages = _dedupe(T.fact_captures(spark, root), extraction_partitions(spark))
+    extracted, _ = X.extract_facts(pages, T.tag_attributes(spark, root))
+    return I.extraction_agreement(extracted, merge_facts(T.page_facts(spark, root)), pages)
+
+
+def section_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored section fact with the name its section shows on the page."""
+    return _section_names(stored_classified(spark, root))
+
+
 def leaf_paths(spark: SparkSession, root: str) -> DataFrame:
     """Leaf element paths of every deduplicated capture."""
     return X.leaf_paths(captured_pages(spark, root))

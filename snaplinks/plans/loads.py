@@ -7,6 +7,7 @@ own earlier state and resumes instead of repeating work.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import uuid
@@ -18,7 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from snaplinks.functions.urls import hour_start
 from snaplinks.operators import reports
 from snaplinks.operators.audit import audit_documents
-from snaplinks.operators.extract import extract_facts
+from snaplinks.operators.classify import classify
+from snaplinks.operators.extract import errors_only, extract_facts, facts_only, leaf_facts, leaf_table
 from snaplinks.operators.facts import FACT_COLUMNS, merge_facts, quarantine_checks
 from snaplinks.operators.facts import quarantine_facts as failed_facts
 from snaplinks.operators.menu import menu_links as menu_table
@@ -27,7 +29,7 @@ from snaplinks.operators.pages import dedupe_snapshots as one_per_snapshot
 from snaplinks.operators.section import section_rows
 from snaplinks.operators.snapshots import load_status
 from snaplinks.plans import links as L
-from snaplinks.session import job_folder
+from snaplinks.session import job_folder, materialize
 from snaplinks.sources import tables as T
 from snaplinks.sources.store import SnapshotStore, of_snapshots, source_versions
 
@@ -119,9 +121,9 @@ def export_links_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     out = job_folder(spark, "links_csv", uuid.uuid4().hex[:12])
     links = L.stored_links(spark, root)
-    links.write.partitionBy("insert_time", "branch").option("header", True).csv(out)
+    links.write.partitionBy("insert_time", "branch").options(header=True, escape='"').csv(out)
     back = (
-        spark.read.option("header", True).option("basePath", out)
+        spark.read.options(header=True, escape='"', multiLine=True, basePath=out)
         .schema("url STRING, page_type STRING, pivot_class STRING, group_lv2 STRING, key_gp2 BIGINT, href STRING, text STRING, insert_time STRING, branch STRING")
         .csv(out)
     )
@@ -227,3 +229,28 @@ def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "extraction_errors", root)
     store.refresh(make, _capture_versions(captures, attributes), "errors")
     return store.current("errors", _text_schema("url", "insert_time", "xpath"))
+
+
+def page_side_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Log what the flagship job leaves out of captured pages, each kind in its own table.
+
+    Returns all of them: target is ``unmatched`` (facts that no rule names), ``ignored`` (facts
+    of ignored blocks, with values) or ``errors`` (paths that yield nothing).
+    """
+    captures, attributes, rules = T.page_snapshots(spark, root), T.tag_attributes(spark, root), T.class_rules(spark, root)
+
+    def make(new: DataFrame) -> dict[str, DataFrame]:
+        pages = one_per_snapshot(of_snapshots(captures, new), L.extraction_partitions(spark))
+        leaves = materialize(leaf_facts(leaf_table(pages), attributes))
+        c = classify(facts_only(leaves), rules)
+        return {"unmatched": reports.unmatched_rows(c), "ignored": reports.ignored_rows(c), "errors": errors_only(leaves)}
+
+    store = _store(spark, "page_side_tables", root)
+    store.refresh(make, _capture_versions(captures, attributes, rules), "unmatched")
+    blocks = ("group_lv1", "group_lv2")
+    columns = {"unmatched": (*SNAP, *blocks, "xpath"), "ignored": (*SNAP, *blocks, "xpath", "value"), "errors": (*SNAP, "xpath")}
+    kept = []
+    for target, names in columns.items():
+        rows = store.current(target, _text_schema(*names)).withColumn("target", F.lit(target))
+        kept.append(rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in (*SNAP, "target", *blocks, "xpath", "value"))))
+    return functools.reduce(DataFrame.unionAll, kept)

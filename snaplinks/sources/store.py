@@ -78,7 +78,7 @@ def source_versions(rows: DataFrame, *config: DataFrame) -> DataFrame:
     """
 
     def digest(df: DataFrame) -> Column:
-        total = F.sum(F.shiftrightunsigned(F.xxhash64(*df.columns), 32))
+        total = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))
         return F.concat_ws("-", F.count(F.lit(1)), total).alias("source")
 
     settings = "/".join(c.agg(digest(c)).first()["source"] for c in config)

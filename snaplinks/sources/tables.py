@@ -39,6 +39,11 @@ def page_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_snapshots").select(*SNAPSHOT_COLUMNS)
 
 
+def fact_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Captures of pages whose facts are stored as well, as delivered."""
+    return read_table(spark, root, "fact_captures").select(*SNAPSHOT_COLUMNS)
+
+
 def class_rules(spark: SparkSession, root: str) -> DataFrame:
     """Section rules in file order: rule_id, group_lv1, group_lv2, class_name."""
     return read_table(spark, root, "class_rules").select(

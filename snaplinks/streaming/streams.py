@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from snaplinks.config import MAIN_DATATYPES
 from snaplinks.operators.classify import classify, exact_rules, fragment_rules
-from snaplinks.operators.common import bounded_rows, broadcast_if_small
+from snaplinks.operators.common import broadcast_if_small
 from snaplinks.operators.facts import merge_facts
 from snaplinks.operators.history import link_changes
 from snaplinks.operators.pages import defect_flags
@@ -103,12 +103,9 @@ def new_block_rows(facts: DataFrame, rules: DataFrame) -> DataFrame:
     """Rows judged on themselves to belong to a section block no rule names."""
     v = F.col("value")
     ok = v.isNotNull() & (v != "") & ~v.contains("javascript") & F.col("datatype").isin(*MAIN_DATATYPES)
-    frags = [r["fragment"] for r in bounded_rows(fragment_rules(rules))]
-    no_frag = F.lit(True)
-    for fr in frags:
-        no_frag = no_frag & (F.instr(F.col("xpath"), F.lit(fr)) == 0)
+    fragments = broadcast_if_small(fragment_rules(rules).select("fragment").distinct())
     ex = broadcast_if_small(exact_rules(rules).select("group_lv1", "class_name"))
-    f = facts.where(ok & no_frag).join(ex, "group_lv1", "left")
+    f = facts.where(ok).join(fragments, F.instr("xpath", F.col("fragment")) > 0, "left_anti").join(ex, "group_lv1", "left")
     return f.where(F.col("class_name").isNull() | (F.col("class_name") == "")).select(
         "url", "group_lv1", "insert_time", "written_at"
     )
