@@ -148,7 +148,7 @@ def audit_json(spark: SparkSession, root: str) -> DataFrame:
         return {"audit": menu.unionByName(sec)}
 
     store = _store(spark, "audit_table", root)
-    store.refresh(make, _fact_versions(spark, root), "audit")
+    store.refresh(make, lambda: _fact_versions(spark, root), "audit", _paths(root, "page_facts", "class_rules"))
     return store.current("audit", _text_schema("url", "insert_time", "pivot_table", "detail"))
 
 
@@ -156,6 +156,10 @@ def _text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def _paths(root: str, *tables: str) -> list[str]:
+    return [T.table_path(root, name) for name in tables]
+
+
 def _fact_versions(spark: SparkSession, root: str) -> DataFrame:
     return source_versions(T.page_facts(spark, root), T.class_rules(spark, root))
 
@@ -164,7 +168,7 @@ def merge_late_facts(spark: SparkSession, root: str) -> DataFrame:
     """Keep the table of current facts: a late write replaces the fact that it corrects."""
     raw = T.page_facts(spark, root)
     store = _store(spark, "current_facts", root)
-    store.refresh(lambda new: {"facts": merge_facts(of_snapshots(raw, new))}, source_versions(raw), "facts")
+    store.refresh(lambda new: {"facts": merge_facts(of_snapshots(raw, new))}, lambda: source_versions(raw), "facts", _paths(root, "page_facts"))
     return store.current("facts", raw.select(*FACT_COLUMNS).schema)
 
 
@@ -180,28 +184,28 @@ def quarantine_facts(spark: SparkSession, root: str) -> DataFrame:
         failed = checked.select(*FACT_COLUMNS, F.explode("reasons").alias("reason"))
         return {"clean": checked.filter(F.size("reasons") == 0).drop("reasons"), "quarantine": failed}
 
-    _store(spark, "checked_facts", root).refresh(make, source_versions(raw, attributes), "clean")
+    _store(spark, "checked_facts", root).refresh(make, lambda: source_versions(raw, attributes), "clean", _paths(root, "page_facts", "tag_attributes"))
     return failed_facts(raw, attributes)
 
 
 def menu_links(spark: SparkSession, root: str) -> DataFrame:
     """Load the menu items of every stored snapshot, each snapshot once."""
     store = _store(spark, "menu_table", root)
-    store.refresh(lambda new: {"menu": menu_table(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "menu")
+    store.refresh(lambda new: {"menu": menu_table(L.stored_classified(spark, root, new))}, lambda: _fact_versions(spark, root), "menu", _paths(root, "page_facts", "class_rules"))
     return store.current("menu", L.menu_links(spark, root).schema)
 
 
 def unmatched_rows(spark: SparkSession, root: str) -> DataFrame:
     """Log the section facts that no rule classifies, once per snapshot."""
     store = _store(spark, "unmatched_log", root)
-    store.refresh(lambda new: {"unmatched": reports.unmatched_rows(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "unmatched")
+    store.refresh(lambda new: {"unmatched": reports.unmatched_rows(L.stored_classified(spark, root, new))}, lambda: _fact_versions(spark, root), "unmatched", _paths(root, "page_facts", "class_rules"))
     return store.current("unmatched", _text_schema("url", "insert_time", "group_lv1", "group_lv2", "xpath"))
 
 
 def ignored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Log the section facts of ignored blocks, once per snapshot."""
     store = _store(spark, "ignored_log", root)
-    store.refresh(lambda new: {"ignored": reports.ignored_rows(L.stored_classified(spark, root, new))}, _fact_versions(spark, root), "ignored")
+    store.refresh(lambda new: {"ignored": reports.ignored_rows(L.stored_classified(spark, root, new))}, lambda: _fact_versions(spark, root), "ignored", _paths(root, "page_facts", "class_rules"))
     return store.current("ignored", _text_schema("url", "insert_time", "group_lv1", "group_lv2", "xpath", "value"))
 
 
@@ -214,7 +218,7 @@ def dedupe_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Keep a table of one usable document per page and hour."""
     captures = T.page_snapshots(spark, root)
     store = _store(spark, "documents", root)
-    store.refresh(lambda new: {"documents": one_per_snapshot(of_snapshots(captures, new))}, _capture_versions(captures), "documents")
+    store.refresh(lambda new: {"documents": one_per_snapshot(of_snapshots(captures, new))}, lambda: _capture_versions(captures), "documents", _paths(root, "page_snapshots"))
     return store.current("documents", one_per_snapshot(captures).schema)
 
 
@@ -227,7 +231,7 @@ def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
         return {"errors": extract_facts(pages, attributes)[1]}
 
     store = _store(spark, "extraction_errors", root)
-    store.refresh(make, _capture_versions(captures, attributes), "errors")
+    store.refresh(make, lambda: _capture_versions(captures, attributes), "errors", _paths(root, "page_snapshots", "tag_attributes"))
     return store.current("errors", _text_schema("url", "insert_time", "xpath"))
 
 
@@ -246,7 +250,7 @@ def page_side_tables(spark: SparkSession, root: str) -> DataFrame:
         return {"unmatched": reports.unmatched_rows(c), "ignored": reports.ignored_rows(c), "errors": errors_only(leaves)}
 
     store = _store(spark, "page_side_tables", root)
-    store.refresh(make, _capture_versions(captures, attributes, rules), "unmatched")
+    store.refresh(make, lambda: _capture_versions(captures, attributes, rules), "unmatched", _paths(root, "page_snapshots", "tag_attributes", "class_rules"))
     blocks = ("group_lv1", "group_lv2")
     columns = {"unmatched": (*SNAP, *blocks, "xpath"), "ignored": (*SNAP, *blocks, "xpath", "value"), "errors": (*SNAP, "xpath")}
     kept = []

@@ -13,6 +13,9 @@ A load that dies before its manifest row is invisible, a reload of a snapshot
 replaces its earlier rows at the moment its manifest row lands, and every other
 snapshot is untouched.  ``load_once`` skips snapshots already committed, so a rerun
 loads nothing twice; ``refresh`` loads again only snapshots whose source rows changed.
+
+``<path>/files/<target>/`` notes which source files the last refresh had seen.  While they
+stay the same, a refresh reads none of their rows.
 """
 
 from __future__ import annotations
@@ -86,6 +89,12 @@ def source_versions(rows: DataFrame, *config: DataFrame) -> DataFrame:
     return versions.withColumn("source", F.concat_ws("/", "source", F.lit(settings)))
 
 
+def source_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files of some tables: path, modified and length; their content is not read."""
+    listed = [spark.read.format("binaryFile").load(p).select("path", F.col("modificationTime").alias("modified"), "length") for p in paths]
+    return functools.reduce(DataFrame.unionAll, listed)
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -171,12 +180,26 @@ class SnapshotStore:
             return None
         return self.load(outputs, new)
 
-    def refresh(self, make: Callable[[DataFrame], dict[str, DataFrame]], versions: DataFrame, guard_target: str) -> None:
+    def refresh(
+        self, make: Callable[[DataFrame], dict[str, DataFrame]], versions: Callable[[], DataFrame], guard_target: str, tables: list[str]
+    ) -> None:
         """Load the snapshots that are new or whose source rows changed since their last load.
 
-        versions: url, insert_time and source (see ``source_versions``).  ``make`` gets the
-        snapshots to load and returns the outputs; without any it is not called.
+        tables: paths of the source tables.  If a file of theirs is new, changed or gone,
+        ``versions`` is called for url, insert_time and source (see ``source_versions``).
+        ``make`` gets the snapshots to load and returns the outputs; without any it is not
+        called.  Files are noted after the load, so one that stopped halfway is repeated.
         """
+        seen = os.path.join(self.path, "files", guard_target)
+        digest = F.sum(F.xxhash64("path", "modified", "length").cast("decimal(20,0)"))
+        files = source_files(self.spark, *tables).agg(F.count(F.lit(1)), digest).first()
+        if _exists(self.spark, seen) and self.spark.read.parquet(seen).orderBy(F.desc("noted_at")).first()[:2] == tuple(files):
+            return
+        self._refresh_rows(make, versions(), guard_target)
+        noted = self.spark.createDataFrame([tuple(files)], "n long, digest decimal(30,0)").withColumn("noted_at", F.current_timestamp())
+        noted.coalesce(1).write.mode("append").parquet(seen)
+
+    def _refresh_rows(self, make: Callable[[DataFrame], dict[str, DataFrame]], versions: DataFrame, guard_target: str) -> None:
         from snaplinks.session import materialize
 
         done = self.committed(guard_target).select(F.col("url").alias("_url"), F.col("insert_time").alias("_time"), F.col("source").alias("_source"))

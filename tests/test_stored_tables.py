@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snaplinks.functions.html import resolve_link
 from snaplinks.plans import facts, links, loads
 from snaplinks.sources import tables as T
+from snaplinks.sources.store import source_versions
 from tests.compare import rows_of
 
 COMPUTED = {
@@ -92,3 +93,15 @@ def test_links_with_dot_steps(spark):
     }
     df = spark.createDataFrame([(page, v) for v in cases], "page string, link string")
     assert {r.link: r.found for r in df.withColumn("found", resolve_link("page", "link")).collect()} == cases
+
+
+def test_unchanged_files_are_not_read_again(spark, tables, monkeypatch):
+    first = sorted(rows_of(loads.merge_late_facts(spark, tables)), key=repr)
+    read = []
+    monkeypatch.setattr(loads, "source_versions", lambda *rows: read.append(1) or source_versions(*rows))
+    assert sorted(rows_of(loads.merge_late_facts(spark, tables)), key=repr) == first and not read
+    # The same rows in one more file: they are looked at, but change nothing.
+    T.page_facts(spark, tables).limit(3).write.mode("append").parquet(T.table_path(tables, "page_facts"))
+    spark.catalog.clearCache()
+    assert sorted(rows_of(loads.merge_late_facts(spark, tables)), key=repr) == first and read == [1]
+    assert sorted(rows_of(loads.merge_late_facts(spark, tables)), key=repr) == first and read == [1]
