@@ -174,3 +174,21 @@ def new_block_report(unmatched: DataFrame) -> DataFrame:
 def links_as_of_keys(keys: DataFrame, as_of: str) -> DataFrame:
     """Each url's greatest snapshot key not after ``as_of``."""
     return keys.where(F.col("insert_time") <= F.lit(as_of)).groupBy("url").agg(F.max("insert_time").alias("insert_time"))
+
+
+def promotion_periods(named: DataFrame, keys: DataFrame) -> DataFrame:
+    """From when to when each page showed a link in a named section, and its best place there.
+
+    named: rows of ``section_names``; keys: (url, insert_time) of all stored snapshots.  A
+    period is a run of consecutive snapshots of the page; a link that returns starts a new one.
+    """
+    place = F.row_number().over(Window.partitionBy("url", "insert_time", "section").orderBy("pos"))
+    shown = named.where(F.col("datatype") == "href").withColumn("place", place)
+    per_snapshot = shown.groupBy("url", "insert_time", "section", F.col("value").alias("target")).agg(F.min("place").alias("place"))
+    numbered = per_snapshot.join(snapshots_with_neighbours(keys).select("url", "insert_time", "snap_no"), ["url", "insert_time"])
+    link = ["url", "section", "target"]
+    run = F.col("snap_no") - F.row_number().over(Window.partitionBy(*link).orderBy("snap_no"))
+    return numbered.withColumn("run", run).groupBy(*link, "run").agg(
+        F.min("insert_time").alias("shown_from"), F.max("insert_time").alias("shown_to"),
+        F.count(F.lit(1)).alias("n_snapshots"), F.min("place").cast("long").alias("best_place"),
+    ).drop("run")

@@ -75,3 +75,32 @@ def site_daily_summary(raw: DataFrame, classified: DataFrame) -> DataFrame:
     return vol.join(links, ["host", "day"], "left").select(
         "host", "day", "n_snapshots", "n_urls", "n_rows", F.coalesce("n_hrefs", F.lit(0)).cast("long").alias("n_hrefs")
     )
+
+
+_IMAGE_STEP = r"/img(\[[0-9]+\])?\z"
+
+
+def link_catalogue(classified: DataFrame, routes: DataFrame) -> DataFrame:
+    """One row per link target: its usual caption, page type, first and last sighting and reach.
+
+    A link's captions are its own text and the alt texts of the images directly inside it,
+    without white space at the ends.  The name is the caption found in the most snapshots,
+    the least of equally frequent ones.
+    """
+    rows = classified.where(F.col("datatype").isin("href", "text") | ((F.col("datatype") == "alt") & F.col("xpath").rlike(_IMAGE_STEP)))
+    link = F.when(F.col("datatype") == "alt", F.regexp_replace("xpath", _IMAGE_STEP, "")).otherwise(F.col("xpath"))
+    is_link = F.col("datatype") == "href"
+    caption = F.nullif(F.regexp_replace("value", r"(?U)^\s+|\s+\z", ""), F.lit(""))
+    # A link and its captions share one path, so one grouping brings them together.
+    links = rows.groupBy(*SNAPSHOT, link.alias("link")).agg(
+        F.max(F.when(is_link, cut_query("value"))).alias("target"), F.collect_set(F.when(~is_link, caption)).alias("captions")
+    ).where("target <> ''")
+    seen = links.groupBy("target", *SNAPSHOT).agg(F.array_distinct(F.flatten(F.collect_set("captions"))).alias("captions"))
+    reach = seen.groupBy("target").agg(
+        F.min("insert_time").alias("first_seen"), F.max("insert_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_snapshots"), F.count_distinct("url").alias("n_urls"),
+    )
+    uses = seen.select("target", F.explode("captions").alias("caption")).groupBy("target", "caption").agg(F.count(F.lit(1)).alias("n"))
+    names = uses.groupBy("target").agg(F.min(F.struct(-F.col("n"), "caption"))["caption"].alias("name"))
+    typed = with_page_type(reach.join(names, "target", "left"), routes, "target", "unknown")
+    return typed.select("target", "name", "page_type", "first_seen", "last_seen", "n_snapshots", "n_urls")

@@ -165,6 +165,11 @@ def section_names(spark: SparkSession, root: str) -> DataFrame:
     return _section_names(stored_classified(spark, root))
 
 
+def promotion_periods(spark: SparkSession, root: str) -> DataFrame:
+    """What each page promoted in which section, from when to when."""
+    return H.promotion_periods(section_names(spark, root), T.page_facts(spark, root).select(*SNAP))
+
+
 def leaf_paths(spark: SparkSession, root: str) -> DataFrame:
     """Leaf element paths of every deduplicated capture."""
     return X.leaf_paths(captured_pages(spark, root))

@@ -23,6 +23,7 @@ from snaplinks.operators.classify import classify
 from snaplinks.operators.extract import errors_only, extract_facts, facts_only, leaf_facts, leaf_table
 from snaplinks.operators.facts import FACT_COLUMNS, merge_facts, quarantine_checks
 from snaplinks.operators.facts import quarantine_facts as failed_facts
+from snaplinks.operators.links import link_catalogue as catalogue
 from snaplinks.operators.menu import menu_links as menu_table
 from snaplinks.operators.menu import menu_rows
 from snaplinks.operators.pages import dedupe_snapshots as one_per_snapshot
@@ -258,3 +259,11 @@ def page_side_tables(spark: SparkSession, root: str) -> DataFrame:
         rows = store.current(target, _text_schema(*names)).withColumn("target", F.lit(target))
         kept.append(rows.select(*(F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in (*SNAP, "target", *blocks, "xpath", "value"))))
     return functools.reduce(DataFrame.unionAll, kept)
+
+
+def link_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Write the catalogue of everything the stored pages link to, as a new table in each run."""
+    folder = job_folder(spark, "link_catalogue", uuid.uuid4().hex)
+    found = catalogue(L.stored_classified(spark, root), T.page_routes(spark, root))
+    found.write.parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)

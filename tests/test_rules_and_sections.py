@@ -1,11 +1,13 @@
 """Section names, the effect of changed rules, and extraction against stored facts; all rows made up here."""
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from snaplinks.operators import routes
 from snaplinks.operators.classify import classify
+from snaplinks.operators.history import promotion_periods
 from snaplinks.operators.impact import extraction_agreement
 from snaplinks.operators.section import section_names
 from snaplinks.plans import facts, links, loads
@@ -96,3 +98,34 @@ def test_values_with_line_feeds(spark, odd):
     assert "bad_xpath" in quarantine_checks(row, T.tag_attributes(spark, odd)).first().reasons
     tags = spark.createDataFrame([("a\n", 1, "text")], "tag string, attr_pos int, datatype string")
     assert [r.reason for r in validate_attribute_config(tags).collect()] == ["bad_tag"]
+
+
+def test_promotions_end_when_a_snapshot_lacks_them(spark):
+    shown = [(1, "s", "x", 3), (1, "s", "y", 5), (2, "s", "x", 1), (4, "s", "x", 9), (4, "s", "y", 2), (4, "t", "x", 1)]
+    named = spark.createDataFrame([(U, f"2026010{d}0000", p, s, "href", v) for d, s, v, p in shown], "url string, insert_time string, pos long, section string, datatype string, value string")
+    named = named.unionByName(named.limit(1).withColumns({"datatype": F.lit("text"), "pos": F.lit(0)}))
+    keys = spark.createDataFrame([(U, f"2026010{d}0000") for d in (1, 2, 3, 4, 4)], "url string, insert_time string")
+    got = {(r.section, r.target, r.shown_from[7], r.shown_to[7], r.n_snapshots, r.best_place) for r in promotion_periods(named, keys).collect()}
+    assert got == {("s", "x", "1", "2", 2, 1), ("s", "y", "1", "1", 1, 2), ("s", "x", "4", "4", 1, 2), ("s", "y", "4", "4", 1, 1), ("t", "x", "4", "4", 1, 1)}
+
+
+def test_catalogue_equals_a_plain_count(spark, odd):
+    rows = [r.asDict() for r in facts.classified_facts(spark, odd).collect()]
+    held, seen, names = {}, {}, {}
+    for r in rows:
+        path = re.sub(r"/img(\[\d+\])?$", "", r["xpath"]) if r["datatype"] == "alt" else r["xpath"]
+        if r["datatype"] == "text" or path != r["xpath"]:
+            held.setdefault((r["url"], r["insert_time"], path), set()).add(r["value"].strip())
+    for r in rows:
+        target = re.split("[?#]", r["value"])[0]
+        if r["datatype"] == "href" and target:
+            key = r["url"], r["insert_time"]
+            seen.setdefault(target, set()).add(key)
+            for caption in held.get((*key, r["xpath"]), set()) - {""}:
+                names.setdefault(target, {}).setdefault(caption, set()).add(key)
+    want = {}
+    for target, keys in seen.items():
+        name = min(names.get(target, {None: []}).items(), key=lambda x: (-len(x[1]), x[0]))[0]
+        want[target] = (name, min(k[1] for k in keys), max(k[1] for k in keys), len(keys), len({k[0] for k in keys}))
+    got = loads.link_catalogue(spark, odd).collect()
+    assert {r.target: (r.name, *tuple(r)[3:]) for r in got} == want and len(got) == len(want)
