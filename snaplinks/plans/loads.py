@@ -8,8 +8,6 @@ own earlier state and resumes instead of repeating work.
 from __future__ import annotations
 
 import functools
-import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +28,7 @@ from snaplinks.operators.pages import dedupe_snapshots as one_per_snapshot
 from snaplinks.operators.section import section_rows
 from snaplinks.operators.snapshots import load_status
 from snaplinks.plans import links as L
-from snaplinks.session import job_folder, materialize
+from snaplinks.session import job_folder, materialize, source_tag
 from snaplinks.sources import tables as T
 from snaplinks.sources.store import SnapshotStore, of_snapshots, source_versions
 
@@ -38,9 +36,7 @@ SNAP = ["url", "insert_time"]
 
 
 def _store(spark: SparkSession, job: str, root: str) -> SnapshotStore:
-    address = root.rstrip("/") if "://" in root else os.path.abspath(root)
-    tag = hashlib.sha1(address.encode()).hexdigest()[:12]
-    return SnapshotStore(spark, job_folder(spark, job, tag))
+    return SnapshotStore(spark, job_folder(spark, job, source_tag(root)))
 
 
 def load_page_links(spark: SparkSession, root: str, store: SnapshotStore | None = None) -> SnapshotStore:

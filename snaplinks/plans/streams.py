@@ -7,7 +7,6 @@ reads back the same sink: nothing is lost or processed twice.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snaplinks.operators.pages import dedupe_snapshots
 from snaplinks.plans import links as L
-from snaplinks.session import job_folder
+from snaplinks.session import job_folder, source_tag
 from snaplinks.sources import tables as T
 from snaplinks.sources.store import SnapshotStore
 from snaplinks.streaming import streams as ST
@@ -24,8 +23,7 @@ SNAP = ["url", "insert_time"]
 
 
 def _dirs(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    base = job_folder(spark, job, tag)
+    base = job_folder(spark, job, source_tag(root))
     return os.path.join(base, "checkpoint"), os.path.join(base, "sink")
 
 

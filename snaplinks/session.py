@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -57,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of stores and stream state; a new layout gets new
 # folders instead of resuming from state it cannot read.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def job_folder(spark: SparkSession, *parts: str) -> str:
@@ -66,6 +67,12 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "snaplinks", STATE_LAYOUT, *parts)
 
 
+def source_tag(root: str) -> str:
+    """A short name for an input folder, the same from any working directory."""
+    address = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(address.encode()).hexdigest()[:12]
+
+
 def materialize(df):
     """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
 

@@ -10,6 +10,8 @@ with the batch job over the same rows.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from snaplinks.operators.common import broadcast_if_small
 from snaplinks.operators.facts import merge_facts
 from snaplinks.operators.history import link_changes
 from snaplinks.operators.pages import defect_flags
-from snaplinks.sources.store import SnapshotStore, read_partitioned
+from snaplinks.sources.store import SnapshotStore, _exists, read_partitioned
 
 SNAP = ["url", "insert_time"]
 CAPTURE_COLUMNS = ("snap_id", "url", "site", "insert_time", "captured_at", "arrived_at", "http_status", "html")
@@ -126,10 +128,10 @@ class FactStore:
     their micro-batch id; a small index of (url, insert_time) keys is appended
     alongside, so a job can find a page's snapshots without scanning the facts.
 
-    ``compact`` writes the merged rows of all batches so far as a new base and
-    records the last batch id it covers; readers read the newest base plus the rows
-    of later batches (a filter on batch_id, pushed into the scan), so reads stop
-    growing with the number of batches.  Nothing is deleted.
+    ``compact`` merges the capture hours that got rows since their last compaction, each
+    into a new base, and records the last batch that it covers.  Readers take the newest
+    base of an hour plus its later batches, so a late batch costs only its own hours.
+    Nothing is deleted.
     """
 
     COLUMNS = ("url", "insert_time", "xpath", "datatype", "group_lv1", "group_lv2", "sub_xpath", "value", "written_at")
@@ -141,32 +143,29 @@ class FactStore:
     def _index_path(self) -> str:
         return self.path + "_keys"
 
-    @property
-    def _bases_path(self) -> str:
-        return self.path + "_bases"
-
     def append(self, batch: DataFrame, batch_id: int = 0) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("insert_time").parquet(self.path)
-        batch.select(*SNAP).distinct().write.mode("append").parquet(self._index_path)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.write.mode("append").partitionBy("insert_time").parquet(self.path)
+        numbered.select(*SNAP, "batch_id").distinct().write.mode("append").parquet(self._index_path)
 
-    def _latest_base(self):
-        from snaplinks.sources.store import _exists
-
-        if not _exists(self.spark, self._bases_path + "/done"):
-            return None
-        return self.spark.read.parquet(self._bases_path + "/done").orderBy(F.col("upto").desc()).first()
+    def _bases(self) -> DataFrame:
+        """The newest base of each compacted hour: hour, upto (the last batch it covers) and base."""
+        if not _exists(self.spark, self.path + "_bases/done"):
+            return self.spark.createDataFrame([], "hour string, upto long, base string")
+        done = self.spark.read.parquet(self.path + "_bases/done")
+        return done.groupBy("hour").agg(F.max(F.struct("upto", "made_at", "base")).alias("b")).select("hour", "b.upto", "b.base")
 
     def raw(self, hours: list[str] | None = None) -> DataFrame:
-        """Rows to merge: the newest base plus later batches, optionally of some
-        capture hours only (pruned to those partitions)."""
-        r = read_partitioned(self.spark, self.path)
-        latest = self._latest_base()
-        if latest is not None:
-            r = r.where(F.col("batch_id") > F.lit(latest["upto"])).select(*self.COLUMNS)
-            r = r.unionByName(read_partitioned(self.spark, latest["path"]).select(*self.COLUMNS))
-        if hours is not None:
-            r = r.where(F.col("insert_time").isin(*hours))
-        return r.select(*self.COLUMNS)
+        """Rows to merge: each hour's newest base plus its later batches, optionally of
+        some capture hours only (pruned to those partitions)."""
+        bases = self._bases()
+        later = read_partitioned(self.spark, self.path).join(bases, F.col("insert_time") == F.col("hour"), "left")
+        r = later.where("upto is null or batch_id > upto").select(*self.COLUMNS)
+        if _exists(self.spark, self.path + "_bases/rows"):
+            merged = read_partitioned(self.spark, self.path + "_bases/rows", ("insert_time", "in_base"))
+            newest = (F.col("insert_time") == F.col("hour")) & (F.col("in_base") == F.col("base"))
+            r = r.unionByName(merged.join(bases, newest, "left_semi").select(*self.COLUMNS))
+        return r if hours is None else r.where(F.col("insert_time").isin(*hours))
 
     def keys(self) -> DataFrame:
         return self.spark.read.parquet(self._index_path).select(*SNAP).distinct()
@@ -174,24 +173,19 @@ class FactStore:
     def current(self) -> DataFrame:
         return merge_facts(self.raw())
 
-    def compact(self) -> str:
-        """Write the merged rows of every batch so far as a new base; returns its path."""
-        import uuid
-        from datetime import datetime, timezone
-
-        upto = read_partitioned(self.spark, self.path).agg(F.max("batch_id")).first()[0]
-        latest = self._latest_base()
-        r = read_partitioned(self.spark, self.path).where(F.col("batch_id") <= F.lit(upto))
-        if latest is not None:
-            r = r.where(F.col("batch_id") > F.lit(latest["upto"])).select(*self.COLUMNS)
-            r = r.unionByName(read_partitioned(self.spark, latest["path"]).select(*self.COLUMNS))
-        base_path = f"{self._bases_path}/base-{uuid.uuid4().hex[:12]}"
-        merge_facts(r.select(*self.COLUMNS)).write.partitionBy("insert_time").parquet(base_path)
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(int(upto), base_path, now)], "upto BIGINT, path STRING, made_at TIMESTAMP").write.mode(
-            "append"
-        ).parquet(self._bases_path + "/done")
-        return base_path
+    def compact(self) -> list[str]:
+        """Merge the hours with rows since their last compaction; returns these hours."""
+        written = self.spark.read.parquet(self._index_path).groupBy(F.col("insert_time").alias("hour")).agg(F.max("batch_id").alias("last"))
+        behind = written.join(self._bases(), "hour", "left").where("hour <> '' and (upto is null or last > upto)")
+        # One row per capture hour.
+        hours = {r["hour"]: r["last"] for r in behind.collect()}
+        if hours:
+            base, now = uuid.uuid4().hex, datetime.now(timezone.utc).replace(tzinfo=None)
+            merged = merge_facts(self.raw(list(hours))).withColumn("in_base", F.lit(base))
+            merged.hint("rebalance", "insert_time").write.mode("append").partitionBy("insert_time", "in_base").parquet(self.path + "_bases/rows")
+            done = self.spark.createDataFrame([(h, upto, base, now) for h, upto in hours.items()], "hour string, upto long, base string, made_at timestamp")
+            done.coalesce(1).write.mode("append").parquet(self.path + "_bases/done")
+        return sorted(hours)
 
 
 def ingest_facts(stream: DataFrame, store: FactStore, checkpoint: str, compact_every: int = 50) -> None:
@@ -222,7 +216,9 @@ def read_sightings(spark: SparkSession, sink: str) -> DataFrame:
     return s.groupBy("url", "group_lv1").agg(F.min("first_seen").alias("first_seen"), F.min("first_written").alias("first_written"))
 
 
-def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, changes: SnapshotStore, checkpoint: str) -> None:
+def link_change_upkeep(
+    stream: DataFrame, rules: DataFrame, facts: FactStore, changes: SnapshotStore, checkpoint: str, compact_every: int = 50
+) -> None:
     """Keep link changes current as facts stream in.
 
     Each micro-batch is appended to the fact store; the snapshots it touches, and each
@@ -235,6 +231,8 @@ def link_change_upkeep(stream: DataFrame, rules: DataFrame, facts: FactStore, ch
     def handle(b: DataFrame, batch_id: int) -> None:
         b = b.persist()
         facts.append(b, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            facts.compact()
         touched = b.select(*SNAP).distinct()
         keys = facts.keys().join(touched.select("url").distinct(), "url", "left_semi")
         nb = snapshots_with_neighbours(keys).persist()

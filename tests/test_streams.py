@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,20 @@ def test_fact_store_compaction_keeps_the_current_table(spark, sf001):
     same(store.current(), merge_facts(facts))
     store.compact()
     same(store.current(), merge_facts(facts))
+
+
+def test_compaction_touches_only_hours_with_new_rows(spark):
+    # Made-up facts: the last batch corrects one of the first hour's.
+    schema = ", ".join(f"{c} string" for c in ST.FactStore.COLUMNS[:-1]) + ", written_at timestamp"
+
+    def batch(*rows):
+        return spark.createDataFrame([("u", h, x, "text", "", "", "", v, datetime(2026, 1, d)) for h, x, v, d in rows], schema)
+
+    store = ST.FactStore(spark, tempfile.mkdtemp() + "/facts")
+    store.append(batch(("202601010000", "a", "old", 1), ("202601010000", "b", "kept", 1), ("202601020000", "a", "next", 2)), 0)
+    assert store.compact() == ["202601010000", "202601020000"] and store.compact() == []
+    store.append(batch(("202601010000", "a", "new", 3)), 1)
+    for hours in (["202601010000"], []):
+        assert {(r.insert_time[7], r.xpath, r.value) for r in store.current().collect()} == {("1", "a", "new"), ("1", "b", "kept"), ("2", "a", "next")}
+        assert store.compact() == hours
+    assert store.raw(["202601010000"]).count() == 2
