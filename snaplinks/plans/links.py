@@ -112,10 +112,9 @@ def link_tables_from_pages(
 ) -> dict[str, DataFrame]:
     """Links, unmatched, ignored, errors and facts of deduplicated pages.
 
-    ``pages`` must be partitioned by snapshot (see captured_pages).  Extraction runs as
-    one chain of windows on that partitioning and is materialized once (checkpoint in
-    the shared folder), so the branches and side tables read it instead of re-parsing,
-    and a lost executor costs a re-read.  The classified facts are repartitioned by
+    ``pages`` should lie spread over the cluster (see captured_pages).  Extraction is
+    materialized once (checkpoint in the shared folder), so the branches and side tables
+    read it instead of reading the pages again, and a lost executor costs a re-read.  The classified facts are repartitioned by
     snapshot once; both branches' windows use that partitioning.
     """
     lf = materialize(X.leaf_facts(X.leaf_table(pages), attrs))

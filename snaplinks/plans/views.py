@@ -19,6 +19,8 @@ TABLES = ("page_snapshots", "page_facts", "load_ledger", "class_rules", "tag_att
 LAZY_JOBS = {
     "menu_links": links.menu_links,
     "section_links": links.section_links,
+    "section_names": links.section_names,
+    "promotion_periods": links.promotion_periods,
     "latest_snapshot_links": links.latest_snapshot_links,
     "menu_label_history": links.menu_label_history,
     "leaf_paths": links.leaf_paths,
@@ -38,6 +40,7 @@ LAZY_JOBS = {
     "fact_changes": facts.fact_changes,
     "fact_value_history": facts.fact_value_history,
     "rule_coverage": facts.rule_coverage,
+    "rule_change_impact": facts.rule_change_impact,
     "validate_rules": facts.validate_rules,
     "site_daily_summary": facts.site_daily_summary,
     "approx_distinct_hrefs": analytics.approx_distinct_hrefs,
