@@ -129,3 +129,10 @@ def test_catalogue_equals_a_plain_count(spark, odd):
         want[target] = (name, min(k[1] for k in keys), max(k[1] for k in keys), len(keys), len({k[0] for k in keys}))
     got = loads.link_catalogue(spark, odd).collect()
     assert {r.target: (r.name, *tuple(r)[3:]) for r in got} == want and len(got) == len(want)
+
+
+def test_exported_values_with_line_feeds_count_once(spark, monkeypatch):
+    row = (U, H, "home_page", "menu", "c", "", 1, "https://a.example/x||", 'one\n"two", \\\r\nthree||')
+    made = spark.createDataFrame([row, row], "url string, insert_time string, page_type string, branch string, pivot_class string, group_lv2 string, key_gp2 long, href string, text string")
+    monkeypatch.setattr(links, "stored_links", lambda spark, root: made)
+    assert [r.n_rows for r in loads.export_links_csv(spark, "unused").collect()] == [2]
