@@ -8,14 +8,16 @@ group make a subset: with more than k / 2 groups, one group holds at most one of
 differences, which spoils one part and leaves the subset of the other two.
 
 Equal sets count as one node throughout, whatever the number of their copies.  Nodes that
-share a signature are first compared with the smallest node that has it.  The nodes that
-met the same smallest node and still lie in several components are then compared with each
-other: on bit sketches, whose distance never exceeds that of the sets, and within reach on
-the sets themselves.  Only links that join two components are returned.
+share a signature meet the smallest node that has it.  Each node is first compared with the
+smallest node it met within reach: bit sketches tell that, as their distance never exceeds
+that of the sets.  Nodes that met the same smallest node and still lie in several components
+are then all compared across these components, on sketches and within reach on the sets.
+Only links that join two components are returned.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,10 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplinks.llm.batches import batch_slices, distinct_words, id_and_text, map_arrow, mix, stored, text_slices, window_hashes, word_hashes
+from snaplinks.llm.batches import Scratch, batch_slices, distinct_words, id_and_text, map_arrow, mix, stored, text_slices, window_hashes, word_hashes
 from snaplinks.llm.components import components
 
-SKETCH_BITS = 4096
+SKETCH_BITS = 2048
 # Nodes that are compared with each other in one task; larger groups are cut into blocks,
 # and every two blocks meet.
 BLOCK = 1024
@@ -70,6 +72,18 @@ class Signatures:
         """Most elements that two sets of ``total`` elements in all may not share."""
         return total * (100 - self.percent) // (100 + self.percent)
 
+    def groups(self, band: int, most: int) -> tuple[int, int]:
+        """Groups of parts for up to ``most`` differences, and how many of them are spare.
+
+        A subset of two empty parts is equal in sets that have nothing in common.  Each spare
+        group holds one more subset that similar sets share, so a set with no more groups with
+        such subsets than spare ones need not send these; the others send all.
+        """
+        needed = most // 2 + 1
+        bare = 3 * needed * math.exp(-2 * self.edges[band] / (3 * needed))
+        spare = int(2 * bare + 0.9)
+        return needed + spare, spare
+
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The set's signatures in its band and, if a similar set may be there, the next."""
         size = len(grams)
@@ -82,13 +96,19 @@ class Signatures:
             most = self.differences(2 * (self.edges[band + 1] - 1))
             if most == 0:
                 continue  # only equal sets are similar here
-            groups = most // 2 + 1
+            groups, spare = self.groups(band, most)
+            part = (spread % np.uint64(3 * groups)).astype(np.int64)
             sums = np.zeros(3 * groups, np.uint64)
-            np.add.at(sums, (spread % np.uint64(3 * groups)).astype(np.int64), grams * spread)
+            np.add.at(sums, part, grams * spread)
             sums = sums.reshape(-1, 3)
             pairs = sums.sum(axis=1, dtype=np.uint64)[:, None] - sums
             tags = np.arange(3 * groups, dtype=np.uint64) + np.uint64(band << 40)
-            made.append(mix(mix(pairs.reshape(-1)) + mix(tags)))
+            signatures = mix(mix(pairs.reshape(-1)) + mix(tags))
+            filled = np.bincount(part, minlength=3 * groups).reshape(-1, 3) > 0
+            bare = filled.sum(axis=1)[:, None] == filled
+            if bare.any(axis=1).sum() <= spare:
+                signatures = signatures[~bare.reshape(-1)]
+            made.append(signatures)
         return np.concatenate(made)
 
 
@@ -115,15 +135,14 @@ def _nodes(texts: DataFrame, n: int) -> DataFrame:
         for part in slices(parts):
             sets = [(len(grams), node_of(grams)) for grams in ngram_sets(part.column(1), n)]
             sizes, nodes = zip(*sets) if sets else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], ["doc_id", "n_shingles", "node"]
-            )
+            columns = [part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "node"])
 
-    return map_arrow(texts, run, "doc_id long, n_shingles long, node long")
+    return map_arrow(texts, run, "doc_id long, row long, n_shingles long, node long")
 
 
-def _buckets(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Signatures that several different sets share, with each set and the smallest."""
+def _met(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs of the smallest node that has a signature (a) and another one that has it (b)."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, seen = Signatures(percent), set()
@@ -140,9 +159,9 @@ def _buckets(texts: DataFrame, n: int, percent: int) -> DataFrame:
             arrays = [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))]
             yield pa.RecordBatch.from_arrays(arrays, ["signature", "node"])
 
-    every = Window.partitionBy("signature")
-    rows = map_arrow(texts, run, "signature long, node long")
-    return rows.select("*", F.min("node").over(every).alias("first"), F.max("node").over(every).alias("last")).filter("first != last")
+    rows = map_arrow(texts.select("doc_id", "text"), run, "signature long, node long")
+    least = F.min("node").over(Window.partitionBy("signature"))
+    return rows.select(least.alias("a"), F.col("node").alias("b")).filter("a != b").distinct()
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
@@ -151,17 +170,15 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
             sets = list(ngram_sets(part.column(1), n))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array(list(map(len, sets)), pa.int64()),
-                    pa.array(list(map(sketch, sets)), pa.binary()),
-                    pa.array([s.tobytes() for s in sets], pa.binary()),
-                ],
-                ["node", "size", "sketch", "grams"],
-            )
-
-    rows = texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", "text")
+            columns = [
+                pa.array(list(map(node_of, sets)), pa.int64()),
+                pa.array(list(map(len, sets)), pa.int64()),
+                pa.array(list(map(sketch, sets)), pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "sketch", "grams"])
+
+    rows = texts.join(wanted, "row", "left_semi").dropDuplicates(["row"]).select("row", "text")
     return map_arrow(rows, run, "node long, size long, sketch binary, grams binary")
 
 
@@ -202,8 +219,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    near = stored(_within_reach(pairs, sets, percent), "near")
-    return map_arrow(near.join(one, "a").join(other, "b").select("a", "b", "x", "y"), run, "a long, b long")
+    return map_arrow(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y"), run, "a long, b long")
 
 
 def _candidates(group: pa.Table, parts: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -232,14 +248,14 @@ def _undecided(group: pa.Table, percent: int) -> pa.Table:
 
 
 def _joining_links(group: pa.Table, percent: int) -> pa.Table:
-    """Links of a group's nodes that join different components, one for each join."""
-    nodes, parts = group.column("node").to_numpy(), group.column("component").to_numpy().copy()
-    sets, links = group.column("grams").to_pylist(), []
+    """Pairs of components that similar nodes of a group join, one for each join."""
+    own = group.column("component").to_numpy()
+    parts, sets, links = own.copy(), group.column("grams").to_pylist(), []
     for i, near in _candidates(group, parts, percent):
         one = np.frombuffer(sets[i], np.uint64)
         for j in near.tolist():
             if parts[j] != parts[i] and alike(one, np.frombuffer(sets[j], np.uint64), percent):
-                links.append((int(nodes[i]), int(nodes[j])))
+                links.append((int(own[i]), int(own[j])))
                 parts[parts == parts[j]] = parts[i]
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -266,19 +282,33 @@ def _by_group(rows: DataFrame, keys: list[str], of: Callable[[pa.Table, int], pa
     return map_arrow(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
-def _open_links(buckets: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Links between different components among the nodes that met the same smallest node."""
-    met = buckets.filter("node != first").select("first", "node").distinct()
-    labelled = stored(met.join(joined, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component")), "met")
-    several = labelled.groupBy("first").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-    several = several.filter("a != b").select("first", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = labelled.join(several, "first").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
+def _open_links(met: DataFrame, sets: DataFrame, joined: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs of components with similar nodes, among the nodes that met the same smallest node.
+
+    In a large group, nodes of its largest component meet only the blocks of the others.
+    """
+    rows = met.select(F.col("a").alias("first"), F.col("b").alias("node"))
+    rows = rows.unionByName(rows.select("first", F.col("first").alias("node")).distinct())
+    labelled = rows.join(joined, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component"))
+    labelled = scratch.stored(labelled, "met")
+    counts = labelled.groupBy("first", "component").agg(F.count("*").alias("n"))
+    groups = counts.groupBy("first").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main")).filter("all > main.n")
+    small = F.col("all") <= BLOCK
+    groups = groups.select(
+        "first",
+        F.col("main.component").alias("main"),
+        F.when(small, 1).otherwise(F.ceil((F.col("all") - F.col("main.n")) / BLOCK)).cast("int").alias("inner"),
+        F.when(small, 0).otherwise(F.ceil(F.col("main.n") / BLOCK)).cast("int").alias("outer"),
+    )
+    place, apart = F.xxhash64("node"), (F.col("component") == F.col("main")) & (F.col("outer") > 0)
+    block = F.when(apart, F.col("inner") + F.pmod(place, F.greatest("outer", F.lit(1)))).otherwise(F.pmod(place, "inner"))
+    others = F.sequence(F.lit(0), F.col("inner") - 1 + F.when(apart, 0).otherwise(F.col("outer")))
+    rows = labelled.join(groups, "first").select("first", "node", "component", block.cast("int").alias("block"), F.explode(others).alias("other"))
+    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
     keys, columns = ["first", "i", "j"], ["first", "i", "j", "block", "node", "component", "size", "sketch"]
     schema = "first long, i int, j int, block int, node long, component long, size long, sketch binary"
     compared = rows.join(sets.drop("grams"), "node").select(*columns)
-    undecided = stored(_by_group(compared, keys, _undecided, percent, schema), "undecided")
+    undecided = scratch.stored(_by_group(compared, keys, _undecided, percent, schema), "undecided")
     whole = undecided.join(sets.select("node", "grams"), "node").select(*columns, "grams")
     return _by_group(whole, keys, _joining_links, percent, "a long, b long")
 
@@ -293,19 +323,22 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     null text or one without words has none and is linked with nothing.  Sets are compared
     by 64-bit hashes.  Null ids take part in groups but name none while another id can.
     """
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).withColumn("row", F.xxhash64("doc_id", "text"))
     nodes = stored(_nodes(texts, n), "nodes")
-    buckets = stored(_buckets(texts, n, percent), "buckets")
-    wanted = buckets.select("node").distinct().join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    sets = stored(_sets(texts, wanted, n), "sets")
-    pairs = buckets.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_similar(pairs, sets, percent), "similar")
-    joined = components(links)
-    more = _open_links(buckets, sets, joined, percent)
-    joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
-    # One row per node first, so that copies in large numbers meet only one small row.
-    owners = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(joined, "node", "left")
-    owners = stored(owners.withColumn("component", F.coalesce("component", "node")), "owners")
-    first = owners.groupBy("component").agg(F.min("doc_id").alias("first"))
-    named = stored(owners.join(first, "component").select("node", "first"), "named")
+    with Scratch(docs.sparkSession) as scratch:
+        met = scratch.stored(_met(texts, n, percent), "pairs")
+        used = met.select(F.col("a").alias("node")).unionByName(met.select(F.col("b").alias("node"))).distinct()
+        wanted = nodes.groupBy("node").agg(F.min("row").alias("row")).join(used, "node", "left_semi").select("row")
+        sets = scratch.stored(_sets(texts, scratch.stored(wanted, "wanted"), n), "sets")
+        near = scratch.stored(_within_reach(met, sets, percent).groupBy("b").agg(F.min("a").alias("a")), "near")
+        joined = components(_similar(near, sets, percent), scratch)
+        wider = components(_open_links(met, sets, joined, percent, scratch), scratch)
+        # One row per node first, so that copies in large numbers meet only one small row.
+        owners = nodes.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(joined, "node", "left")
+        owners = owners.withColumn("component", F.coalesce("component", "node"))
+        wider = wider.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        owners = owners.join(wider, "component", "left").select("node", "doc_id", F.coalesce("whole", "component").alias("component"))
+        owners = scratch.stored(owners, "owners")
+        first = owners.groupBy("component").agg(F.min("doc_id").alias("first"))
+        named = stored(owners.join(first, "component").select("node", "first"), "named")
     return nodes.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))

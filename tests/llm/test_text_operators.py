@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from snaplinks.llm import backoff, batches, jaccard, line_store, maxscore, mixing, ordinal, packing, queries, repetition, token_counts, token_files
+from snaplinks.llm import backoff, batches, components, jaccard, line_store, maxscore, mixing, ordinal, packing, queries, repetition, token_counts, token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, shard int, component string"
 LINE = "This line of text stands in many documents."
@@ -164,7 +164,8 @@ def test_similar_documents_miss_no_link(spark, empty):
             for at in rng.integers(0, len(words), int(rng.integers(0, max(2, len(words) // 25)))):
                 words[at] = f"v{rng.integers(0, 99)}"
             rows.append((100 + family * 20 + copy, " ".join(words)))
-    made = spark.createDataFrame([(i, t, 7) for i, t in rows if i is not None], "doc_id long, text string, node int")
+    rows.append((None, rows[-1][1] + " more"))  # a text of its own without an id
+    made = spark.createDataFrame([(i, t, 7) for i, t in [*rows, rows[-2]]], "doc_id long, text string, node int")
     for n, percent in ((3, 90), (5, 80)):
         sets = {i: grams(t, n) for i, t in rows if i is not None}
         group = {i: i for i in sets}
@@ -181,9 +182,62 @@ def test_similar_documents_miss_no_link(spark, empty):
                     group[other] = one
         got = by_id(jaccard.similar_documents(made, n, percent))
         assert {i: (got[i].n_shingles, got[i].component_id) for i in ids} == {i: (len(sets[i]), root(i)) for i in ids}
+        assert len(got) == len(ids) + 1 and jaccard.similar_documents(made, n, percent).count() == len(rows) + 1
     assert jaccard.similar_documents(empty).count() == 0
 
 
+def test_links_through_a_text_without_id_and_texts_that_share_an_id(spark):
+    base = [f"w{x}" for x in range(200)]
+    bridge = base[:190] + [f"x{x}" for x in range(10)]
+    far = base[:180] + [f"y{x}" for x in range(10)] + [f"x{x}" for x in range(10)]
+    other = [f"z{x}" for x in range(200)]
+    rows = [(5, base), (None, bridge), (9, far), (7, other), (7, [*other[:-1], "end"]), (7, base[:199]), (8, other)]
+    made = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    got = Counter((r.doc_id, r.component_id) for r in jaccard.similar_documents(made, 3, 85).collect())
+    assert got == {(5, 5): 1, (None, 5): 1, (9, 5): 1, (7, 7): 2, (7, 5): 1, (8, 7): 1}
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base = [f"w{x}" for x in range(60)]
+    rows = []
+    for i in range(240):  # made-up texts that differ in their last words, in three families
+        words = base + [f"f{i % 3}"] * (i % 3) * 9 + [f"e{rng.integers(0, 50)}"]
+        rows.append((i, " ".join(words), 7))
+    nodes = [tuple(sorted(grams(t, 1))) for _, t, _ in rows]
+    made = spark.createDataFrame(rows, "doc_id long, text string, node int")
+    whole = {r.doc_id: r.component_id for r in jaccard.similar_documents(made, 1, 96).collect()}
+    monkeypatch.setattr(jaccard, "BLOCK", 4)
+    assert {r.doc_id: r.component_id for r in jaccard.similar_documents(made, 1, 96).collect()} == whole
+    group = list(range(240))
+    for i in range(240):
+        for j in range(i):
+            one, other = set(nodes[i]), set(nodes[j])
+            if 100 * len(one & other) >= 96 * len(one | other) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert whole == dict(enumerate(group))
+
+
+@pytest.mark.parametrize("held", [3, 1000])
+def test_components_equal_a_plain_search(spark, monkeypatch, held):
+    monkeypatch.setattr(components, "HELD", held)
+    rng = np.random.default_rng(4)
+    pairs = [(int(a), int(b)) for a, b in rng.integers(0, 300, (170, 2))] + [(i, i + 1) for i in range(400, 460)] + [(None, 3), (5, 5)]
+    least = {x: x for pair in pairs for x in pair if x is not None}
+    for _ in least:
+        for a, b in pairs:
+            if a is not None:
+                least[a] = least[b] = min(least[a], least[b])
+    with batches.Scratch(spark) as scratch:
+        links = spark.createDataFrame(pairs, "a long, b long").repartition(5)
+        got = [tuple(r) for r in components.components(links, scratch).collect()]
+        folders = scratch.folders
+        assert all(map(os.path.exists, folders))
+    assert sorted(got) == sorted((x, low) for x, low in least.items() if x != low)
+    assert folders and not any(map(os.path.exists, folders))
+
+
 def test_quality_grades_hold_on_documents_not_used_for_fitting(spark, docs, empty):
     rng, rows, grades = np.random.default_rng(9), [], []
     for i in range(600):  # invented texts: insults are the worst grade, shouting is poor
