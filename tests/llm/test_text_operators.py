@@ -356,3 +356,33 @@ def test_pipeline_prefers_good_documents_in_the_mix(spark, tmp_path):
     taken = {r.doc_id: r.taken // r.size for r in queries.mix_documents(spark, str(tmp_path)).collect() if r.taken}
     assert chosen == taken
     assert len([i for i in chosen if i // 3 % 2]) > len([i for i in chosen if not i // 3 % 2])
+
+
+def test_stages_keep_rows_without_id_and_repeated_rows_apart(spark, tmp_path):
+    shared = "A line that three of these made-up documents share."
+    rows = [
+        (None, f"{shared}\n{prose(21, 40)}", "a"), (None, f"{shared}\n{prose(22, 40)}", "a"), (3, f"{shared}\n{prose(23, 40)}", "b"),
+        (4, prose(24, 40), "b"), (4, prose(24, 40), "b"), (5, prose(25, 40), None), (5, prose(26, 40), None), (6, None, "b"),
+    ]
+    texts = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, source string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    cleaned = [(r.doc_id, r.text) for r in corpus_pipeline.drop_lines(spark, texts, "").collect()]
+    assert len(cleaned) == len(rows) and sum(shared in (t or "") for _, t in cleaned) == 1
+    bare = Counter((i, t and t.replace(f"{shared}\n", "")) for i, t, _ in rows)
+    assert Counter((i, t and t.replace(f"{shared}\n", "")) for i, t in cleaned) == bare
+    single = corpus_pipeline.keep_one_copy(spark, texts, "")
+    assert sorted(map(str, single.select("doc_id", "text", "source").collect())) == sorted({str(r) for r in texts.select("doc_id", "text", "source").collect()})
+    mixed = {(r.doc_id, r.text) for r in corpus_pipeline.mix_by_weight(spark, single, str(tmp_path)).collect()}
+    assert mixed and mixed <= {(i, t) for i, t, _ in rows}
+    packed = corpus_pipeline.pack(spark, single, "").groupBy("doc_id").sum("length").count()
+    assert packed == 5
+
+
+def test_rejected_texts_go_even_without_an_id(spark, tmp_path):
+    rng = np.random.default_rng(12)  # invented texts: shouting is poor, prose is good
+    texts = [" ".join(rng.choice(WORDS, 50)) if i % 2 else " ".join(rng.choice(["BUY", "NOW", "WIN"], 50)) for i in range(400)]
+    docs = spark.createDataFrame([(i if i < 390 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(390)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = Counter(r.text for r in corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect())
+    assert kept == Counter(t for t in texts if "BUY" not in t)
