@@ -30,10 +30,18 @@ def _ship_package(application: str, add: Callable[[str], None]) -> None:
 
 
 def map_arrow(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package, which Spark hands to the executors first."""
+    """``mapInArrow`` for functions of this package, which Spark hands to the executors first.
+
+    Workers live on after a task, so each task returns the memory it no longer uses.
+    """
+
+    def task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(parts)
+        pa.default_memory_pool().release_unused()
+
     context = df.sparkSession.sparkContext
     _ship_package(context.applicationId, context.addPyFile)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(task, schema)
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
