@@ -109,10 +109,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int
     blocks, shards = (stored(_packed(d, scale, size), "vectors") for d, size in zip(usable, (SHARD // 16, SHARD)))
     lanes = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = shards.withColumn("lane", F.pmod(F.xxhash64("shard"), lanes))
-    asked = blocks.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))).alias("lane"),
-        F.col("width").alias("_width"), F.col("ids").alias("_ids"), F.col("vectors").alias("_vectors"),
-    )
+    # Every lane with shards gets all queries.
+    asked = blocks.select(F.col("width").alias("_width"), F.col("ids").alias("_ids"), F.col("vectors").alias("_vectors"))
+    asked = asked.crossJoin(F.broadcast(shards.select("lane").distinct()))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -130,7 +129,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int
                 ]
                 yield pa.RecordBatch.from_arrays(arrays, ["query_id", "vec_id", "score"])
 
-    pairs = shards.join(asked, "lane").select("width", "ids", "vectors", "_width", "_ids", "_vectors")
+    # The copies for all lanes are far larger than the stored queries, so they are never broadcast.
+    pairs = shards.join(asked.hint("merge"), "lane").select("width", "ids", "vectors", "_width", "_ids", "_vectors")
     found = map_arrow(pairs, run, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

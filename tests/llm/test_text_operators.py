@@ -294,6 +294,12 @@ def test_top_products_equal_brute_force(spark):
     assert maxscore.top_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_top_products_never_broadcast_the_queries(spark):
+    table = spark.range(40).selectExpr("id as vec_id", "array(double(id % 7), 1d) as embedding")
+    plan = maxscore.top_products(table.filter("vec_id % 4 = 0"), table, k=2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_packing_holds_every_token_once_with_little_padding(docs, empty, tokens):
     got = packing.pack_documents(docs, size=256).collect()
     found, sequences = defaultdict(list), defaultdict(list)
