@@ -1,6 +1,7 @@
 """Link store loads: once per snapshot, atomic reloads, resumable backfill, exports."""
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,18 @@ def test_backfill_loads_snapshots_without_a_real_hour(spark, sf001, tmp_path):
     assert sorted(map(repr, got)) == sorted(map(repr, L.stored_links(spark, root).collect()))
 
 
+def test_more_facts_get_more_partitions(spark, sf001, monkeypatch):
+    monkeypatch.setattr(L, "FACTS_PER_TASK", 100)
+    n_facts = spark.read.parquet(f"{sf001}/page_facts.parquet").count()
+    assert L.stored_classified(spark, sf001).rdd.getNumPartitions() == -(-n_facts // 100)
+
+
+def test_export_writes_few_files_a_folder(spark, sf001):
+    exported = loads.export_links_csv(spark, sf001).collect()
+    for row in exported:
+        assert len(list(Path(row.folder.removeprefix("file:")).glob("*.csv"))) == 1
+
+
 def test_audit_documents_round_trip(spark, sf001):
     docs = loads.audit_json(spark, sf001)
     row = docs.where(F.col("pivot_table") == "menu").first()
