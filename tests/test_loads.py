@@ -50,6 +50,34 @@ def test_backfill_loads_snapshots_without_a_real_hour(spark, sf001, tmp_path):
     assert sorted(map(repr, got)) == sorted(map(repr, L.stored_links(spark, root).collect()))
 
 
+def _facts_of_two_months(spark, sf001, root):
+    # Made up for the test: the same pages stored in two more months.
+    for table in ("class_rules", "page_routes", "load_ledger"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    facts = spark.read.parquet(f"{sf001}/page_facts.parquet")
+    first = facts.agg(F.min("insert_time")).first()[0]
+    facts = facts.filter(F.col("insert_time") == first)
+    months = [facts.withColumn("insert_time", F.lit(hour)) for hour in ("202601010000", "202603010000", "202606010000")]
+    months[0].union(months[1]).union(months[2]).write.parquet(f"{root}/page_facts.parquet")
+
+
+def _count_calls(monkeypatch):
+    calls, classified = [], L.stored_classified
+    monkeypatch.setattr(L, "stored_classified", lambda *a, **k: calls.append(a) or classified(*a, **k))
+    return calls
+
+
+def test_backfill_reads_the_facts_once_for_all_slices(spark, sf001, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    _facts_of_two_months(spark, sf001, root)
+    expected = sorted(map(repr, L.stored_links(spark, root).collect()))
+    calls = _count_calls(monkeypatch)
+    assert sorted(map(repr, loads.backfill_links(spark, root).collect())) == expected
+    assert len(calls) == 1
+    loads.backfill_links(spark, root)
+    assert len(calls) == 1
+
+
 def test_more_facts_get_more_partitions(spark, sf001, monkeypatch):
     monkeypatch.setattr(L, "FACTS_PER_TASK", 100)
     n_facts = spark.read.parquet(f"{sf001}/page_facts.parquet").count()
