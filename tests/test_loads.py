@@ -78,6 +78,17 @@ def test_backfill_reads_the_facts_once_for_all_slices(spark, sf001, tmp_path, mo
     assert len(calls) == 1
 
 
+def test_reload_without_new_snapshots_reads_only_the_chosen(spark, sf001, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    _facts_of_two_months(spark, sf001, root)
+    chosen = spark.createDataFrame([], "url string, insert_time string")
+    calls = _count_calls(monkeypatch)
+    before = sorted(map(repr, loads.replace_snapshot_links(spark, root, chosen).collect()))
+    assert len(calls) == 1
+    assert sorted(map(repr, loads.replace_snapshot_links(spark, root, chosen).collect())) == before
+    assert len(calls) == 1
+
+
 def test_more_facts_get_more_partitions(spark, sf001, monkeypatch):
     monkeypatch.setattr(L, "FACTS_PER_TASK", 100)
     n_facts = spark.read.parquet(f"{sf001}/page_facts.parquet").count()
