@@ -145,7 +145,8 @@ class FactStore:
 
     def append(self, batch: DataFrame, batch_id: int = 0) -> None:
         numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        numbered.write.mode("append").partitionBy("insert_time").parquet(self.path)
+        # Rebalancing brings an hour's rows together, so that it gets few files.
+        numbered.hint("rebalance", "insert_time").write.mode("append").partitionBy("insert_time").parquet(self.path)
         numbered.select(*SNAP, "batch_id").distinct().write.mode("append").parquet(self._index_path)
 
     def _bases(self) -> DataFrame:

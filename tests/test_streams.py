@@ -132,3 +132,12 @@ def test_compaction_touches_only_hours_with_new_rows(spark):
         assert {(r.insert_time[7], r.xpath, r.value) for r in store.current().collect()} == {("1", "a", "new"), ("1", "b", "kept"), ("2", "a", "next")}
         assert store.compact() == hours
     assert store.raw(["202601010000"]).count() == 2
+
+
+def test_fact_store_writes_one_file_an_hour(spark, sf001, tmp_path):
+    store = ST.FactStore(spark, str(tmp_path / "facts"))
+    facts = T.page_facts(spark, sf001)
+    store.append(facts.repartition(6))
+    hours = list((tmp_path / "facts").glob("insert_time=*"))
+    assert hours and all(len(list(hour.glob("*.parquet"))) == 1 for hour in hours)
+    assert store.raw().count() == facts.count()
