@@ -133,10 +133,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return job_folder(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
+def _write(df: DataFrame, folder: str) -> None:
+    """Write a table and drop its shuffle files at once, as later steps read the table."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup, "false")
+    conf.set(cleanup, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(cleanup, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     folder = new_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    _write(df, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -156,7 +167,7 @@ class Scratch:
         """As the function ``stored``, until the end of the block."""
         folder = new_folder(self.spark, name)
         self.folders.append(folder)
-        df.write.parquet(folder)
+        _write(df, folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def __exit__(self, *error) -> None:

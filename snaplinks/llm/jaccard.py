@@ -11,7 +11,8 @@ Equal sets count as one node throughout, whatever the number of their copies.  N
 share a signature meet the smallest node that has it.  Each node is first compared with the
 smallest node it met within reach: bit sketches tell that, as their distance never exceeds
 that of the sets.  Nodes that met the same smallest node and still lie in several components
-are then all compared across these components, on sketches and within reach on the sets.
+are then all compared across these components: on sketches, within reach on finer sketches
+that grow with the sets, as large sets fill the others, and what is left on the sets.
 Only links that join two components are returned.
 """
 
@@ -112,12 +113,17 @@ class Signatures:
         return np.concatenate(made)
 
 
-def sketch(grams: np.ndarray) -> bytes:
-    """Parities of the set's elements by hash; one more element flips one bit."""
-    bits = np.bincount((mix(grams) >> np.uint64(7)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+def sketch(grams: np.ndarray, size: int = SKETCH_BITS) -> bytes:
+    """Parities of the set's elements by hash, in ``size`` bits; one more element flips one bit."""
+    bits = np.bincount((mix(grams) >> np.uint64(7)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def fine_sketch(grams: np.ndarray) -> bytes:
+    """A sketch of at least two bits for each element, in a power of two."""
+    return sketch(grams, max(SKETCH_BITS, 1 << (2 * len(grams)).bit_length()))
+
+
 def node_of(grams: np.ndarray) -> int | None:
     """A 64-bit fingerprint of a set; None for the empty set."""
     if not len(grams):
@@ -165,7 +171,7 @@ def _met(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The n-grams and sketch of each wanted node, read from one document of each."""
+    """The n-grams and sketches of each wanted node, read from one document of each."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
@@ -174,12 +180,13 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 pa.array(list(map(node_of, sets)), pa.int64()),
                 pa.array(list(map(len, sets)), pa.int64()),
                 pa.array(list(map(sketch, sets)), pa.binary()),
+                pa.array(list(map(fine_sketch, sets)), pa.binary()),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "sketch", "grams"])
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "sketch", "fine", "grams"])
 
     rows = texts.join(wanted, "row", "left_semi").dropDuplicates(["row"]).select("row", "text")
-    return map_arrow(rows, run, "node long, size long, sketch binary, grams binary")
+    return map_arrow(rows, run, "node long, size long, sketch binary, fine binary, grams binary")
 
 
 def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -191,7 +198,15 @@ def alike(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def _sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+    """Sketches as rows of a matrix, folded to the size of the shortest, which keeps them parities."""
+    sizes = pc.binary_length(column).to_numpy()
+    words = int(sizes.min()) // 8 if len(sizes) else SKETCH_BITS // 64
+    folded = np.empty((len(sizes), words), np.uint64)
+    for size in np.unique(sizes):
+        same = sizes == size
+        parts = np.frombuffer(b"".join(column.filter(pa.array(same)).to_pylist()), np.uint64)
+        folded[same] = np.bitwise_xor.reduce(parts.reshape(-1, size // 8 // words, words), axis=1)
+    return folded
 
 
 def _within_reach(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -307,8 +322,10 @@ def _open_links(met: DataFrame, sets: DataFrame, joined: DataFrame, percent: int
     rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
     keys, columns = ["first", "i", "j"], ["first", "i", "j", "block", "node", "component", "size", "sketch"]
     schema = "first long, i int, j int, block int, node long, component long, size long, sketch binary"
-    compared = rows.join(sets.drop("grams"), "node").select(*columns)
+    compared = rows.join(sets.select("node", "size", "sketch"), "node").select(*columns)
     undecided = scratch.stored(_by_group(compared, keys, _undecided, percent, schema), "undecided")
+    finer = undecided.drop("sketch").join(sets.select("node", F.col("fine").alias("sketch")), "node").select(*columns)
+    undecided = scratch.stored(_by_group(finer, keys, _undecided, percent, schema), "undecided")
     whole = undecided.join(sets.select("node", "grams"), "node").select(*columns, "grams")
     return _by_group(whole, keys, _joining_links, percent, "a long, b long")
 

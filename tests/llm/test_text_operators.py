@@ -2,6 +2,7 @@
 
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -219,6 +220,40 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert whole == dict(enumerate(group))
 
 
+def test_large_texts_that_share_much_are_told_apart_by_sketches(spark, monkeypatch):
+    common = " ".join(f"w{x}" for x in range(4860))
+    rows = [(i, " ".join([common, *(f"t{i}x{x}" for x in range(3240))])) for i in range(4)]
+    rows.append((9, " ".join([rows[0][1], *(f"u{x}" for x in range(200))])))
+    left, store = [], batches.Scratch.stored
+
+    def watched(scratch, df, name):
+        table = store(scratch, df, name)
+        if name == "undecided":
+            left.append(table.select("node").distinct().count())
+        return table
+
+    monkeypatch.setattr(batches.Scratch, "stored", watched)
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.similar_documents(made, 1, 80).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 9: 0}
+    assert left[-1] <= 2  # at most the two similar texts are compared word by word
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    roots = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def files():
+        return {f for root in roots for _, _, names in os.walk(root.getPath()) for f in names if f.startswith("shuffle_")}
+
+    before = files()
+    table = batches.stored(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.time() + 20
+    while files() - before and time.time() < until:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert table.count() == 1000
+
+
 @pytest.mark.parametrize("held", [3, 1000])
 def test_components_equal_a_plain_search(spark, monkeypatch, held):
     monkeypatch.setattr(components, "HELD", held)
